@@ -130,7 +130,7 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
     if not present:
         return spark.createDataFrame([], BATCH_LOG_SCHEMA)
 
-    batch = NaturalBatch.from_clean(pending, by=("batch_no",)).materialised(by=("batch_no",))
+    batch = NaturalBatch.from_clean(pending, by=("batch_no",)).materialised(by=("batch_no",), sort=False)
     report = constraint_report({t: getattr(batch, t) for t in _RULE_TABLES}, by=("batch_no",))
     rejected = sorted(r[0] for r in report.select("batch_no").distinct().collect())
     accepted = sorted(set(present) - set(rejected))
@@ -225,7 +225,7 @@ class RefreshedTables:
 
     def __init__(self, snapshot: DataFrame, updates: DataFrame):
         lines = clean_feed(all_batches(snapshot, updates))
-        self.batch = NaturalBatch.from_clean(lines, by=("batch_no",)).materialised(by=("batch_no",))
+        self.batch = NaturalBatch.from_clean(lines, by=("batch_no",)).materialised(by=("batch_no",), sort=False)
         report = constraint_report({t: getattr(self.batch, t) for t in _RULE_TABLES}, by=("batch_no",))
         # One row per rejected batch reaches the driver.
         self.rejected = sorted(r[0] for r in report.select("batch_no").distinct().collect())

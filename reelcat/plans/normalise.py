@@ -188,15 +188,16 @@ class NaturalBatch:
             person_profession=person_profession_pairs(clean, by),
         )
 
-    def materialised(self, by: Sequence[str] = ()) -> NaturalBatch:
+    def materialised(self, by: Sequence[str] = (), sort: bool = True) -> NaturalBatch:
         """The tables that validation and ids read, each staged once.
 
         Entity tables are range-sorted by their natural key (after ``by``) so that ids can
-        be numbered straight from the staged files; credits are staged unsorted.  The two
+        be numbered straight from the staged files; with ``sort=False`` (when ids are
+        assigned later, to the new rows only) they are staged unsorted like the credits.  The two
         pair tables are only read once, when written, and stay lazy.
         """
         def key_sorted(df: DataFrame, key: Sequence[str]) -> DataFrame:
-            return sorted_table(df, [*by, *key])
+            return sorted_table(df, [*by, *key]) if sort else materialise(df)
 
         return NaturalBatch(
             contents=key_sorted(self.contents, ["tconst"]),

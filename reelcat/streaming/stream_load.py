@@ -52,9 +52,10 @@ def start_stream_load(spark: SparkSession, source: str, store: CatalogueStore, c
     return writer.start()
 
 
-def run_stream_load(spark: SparkSession, source: str, store: CatalogueStore, checkpoint: str) -> None:
+def run_stream_load(spark: SparkSession, source: str, store: CatalogueStore, checkpoint: str,
+                    files_per_trigger: int = 1) -> None:
     """Consume every delta file available now, then stop."""
-    query = start_stream_load(spark, source, store, checkpoint)
+    query = start_stream_load(spark, source, store, checkpoint, files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
