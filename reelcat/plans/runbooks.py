@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat.operators.keys import materialise
+from reelcat.operators.limits import first_rows
 from reelcat.plans import analytics, load, mart
 from reelcat.schemas import CATALOGUE_TABLES, MART_TABLE
 from reelcat.sources.export import write_answers_json
@@ -23,13 +24,10 @@ ENTRY_SCHEMA = "endpoint string, position int, label string, value double"
 def first_lines(feed: DataFrame, lines: int, order: str = "src_pos") -> DataFrame:
     """The ``lines`` feed lines with the smallest ``order``, taken before any filtering.
 
-    Only the position column goes through the top-k; the lines themselves are then
-    selected with a range filter that reaches the Parquet scan.
+    The cut-off position is found with bucket counts rather than a global top-k, and the
+    lines are then selected with a range filter that reaches the Parquet scan.
     """
-    cutoff = feed.select(order).orderBy(order).limit(lines).agg(F.max(order)).first()[0]
-    if cutoff is None:
-        return feed.limit(0)
-    return feed.where(F.col(order) <= F.lit(cutoff))
+    return first_rows(feed, order, lines)
 
 
 def first_chunk_load(feed: DataFrame, store: CatalogueStore, lines: int = 100_000) -> DataFrame:

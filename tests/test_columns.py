@@ -67,3 +67,14 @@ def test_list_contains_matches_whole_items(spark):
     df = spark.createDataFrame([("tt1", "tt10,tt2"), ("tt1", None), ("tt2", "tt10,tt2")], "v string, l string")
     got = [r[0] for r in df.select(list_contains("v", "l")).collect()]
     assert got == [False, False, True]
+
+
+@pytest.mark.parametrize("k", [1, 7, 500, 999, 1000, 5000])
+def test_kth_smallest_matches_sorting(spark, k):
+    from reelcat.operators.limits import kth_smallest
+
+    # Gappy, unordered positions so that the bucket search has to narrow several times.
+    values = [(i * i * 7919 + 13) % 10_000_019 for i in range(1000)]
+    df = spark.createDataFrame([(v,) for v in values], "pos long").repartition(5)
+    expected = sorted(set(values))[min(k, len(set(values))) - 1]
+    assert kth_smallest(df, "pos", k, buckets=4, exact_rows=20) == expected
