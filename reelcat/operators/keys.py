@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelcat.session import ensure_checkpoint_dir
 
 # Largest side, in rows, that a lookup or a key filter broadcasts; larger sides are shuffle-joined.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:

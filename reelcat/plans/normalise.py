@@ -217,7 +217,7 @@ class Catalogue:
     """The eight catalogue tables of one batch, with dense ids in natural-key order.
 
     ``batch`` must come from ``NaturalBatch.materialised()``: ids are numbered straight
-    from its key-sorted staged tables.  Tables are built on first use, so a question that
+    from its staged tables, in key order when they were staged sorted.  Tables are built on first use, so a question that
     needs four tables builds four.  ``starts`` gives the first id of each id-owning table.
     """
 

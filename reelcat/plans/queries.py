@@ -210,8 +210,12 @@ def jdbc_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 # --- the five questions --------------------------------------------------------------------
 
 def _snapshot_catalogue(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The snapshot catalogue built in memory and validated; empty tables if it fails."""
-    batch = _snapshot_batch(spark, folder).materialised()
+    """The snapshot catalogue built in memory and validated; empty tables if it fails.
+
+    The questions never show ids, so the staged tables are not sorted: ids are still
+    unique (numbered from the staged files), just not in key order.
+    """
+    batch = _snapshot_batch(spark, folder).materialised(sort=False)
     if load.batch_report(batch, 0).limit(1).count() > 0:
         return {t: spark.createDataFrame([], s) for t, s in CATALOGUE_SCHEMAS.items()}
     cat = Catalogue(batch)

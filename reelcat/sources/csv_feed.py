@@ -86,13 +86,16 @@ def parse_csv_lines_inferred(lines: DataFrame, header_line: int = 1) -> DataFram
     data = lines.where(F.col("line_no") != header_line)
     text = data.select("line_id", F.from_csv("line", schema, CSV_OPTIONS).alias("r")).select("line_id", "r.*")
     checks = []
-    for n in names:
+    for i, n in enumerate(names):
         c = F.col(f"`{n}`")
-        checks += [F.count_if(c.isNotNull() & ~test(c)).alias(f"{n}\u0001{kind}") for kind, test in _INFERRED]
+        checks.append(F.count(c).alias(f"c{i}_present"))
+        checks += [F.count_if(c.isNotNull() & ~test(c)).alias(f"c{i}_{kind}") for kind, test in _INFERRED]
     misfits = text.agg(*checks).first().asDict()
     typed = [F.col("line_id")]
-    for n in names:
-        kind = next((k for k, _ in _INFERRED if misfits[f"{n}\u0001{k}"] == 0), "string")
+    for i, n in enumerate(names):
+        # A column without any value stays text, as Spark's own inference does.
+        fits = [k for k, _ in _INFERRED if misfits[f"c{i}_{k}"] == 0] if misfits[f"c{i}_present"] else []
+        kind = fits[0] if fits else "string"
         c = F.col(f"`{n}`")
         typed.append((F.lower(F.trim(c)) == "true" if kind == "boolean" else F.trim(c).try_cast(kind)
                       if kind != "string" else c).alias(n))
