@@ -99,16 +99,18 @@ def lookup(rows: DataFrame, dim: DataFrame, on: dict[str, str], id_col: str, id_
     return rows.join(right, cond, "inner").drop(*[f"_k_{r}" for r in on])
 
 
-def new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str],
-             max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str], small_batch: bool | None = None) -> DataFrame:
     """Rows of ``batch`` whose key is not in ``stored``: the effect of INSERT ... ON CONFLICT DO NOTHING.
 
     When the batch is small, its keys are broadcast to narrow the stored table first (a
     left-semi join: the stored table is scanned but never shuffled) and the anti-join
-    runs on two small sides.  A large batch uses a plain shuffled anti-join.  ``batch``
-    should be materialised, since it is counted.
+    runs on two small sides.  A large batch uses a plain shuffled anti-join.
+    ``small_batch`` is the caller's size check (``fits_broadcast`` on a staged table that
+    bounds the batch); without it the batch itself is counted.
     """
-    if fits_broadcast(batch, max_broadcast_rows):
+    if small_batch is None:
+        small_batch = fits_broadcast(batch)
+    if small_batch:
         batch_keys = batch.select(*keys).distinct()
         stored = stored.select(*keys).join(F.broadcast(batch_keys), list(keys), "left_semi")
     return batch.join(stored.select(*keys), list(keys), "left_anti")

@@ -141,14 +141,16 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
 
     def add_entities(name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         stored = store.read(name)
-        fresh = materialise(new_keys(_first_batch(keep(rows), keys), stored, keys))
+        small = fits_broadcast(getattr(batch, name))
+        fresh = materialise(new_keys(_first_batch(keep(rows), keys), stored, keys, small))
         id_col = ID_COLUMNS[name]
         with_ids = assign_ids(fresh, ["first_batch", *keys], id_col, max_id(stored, id_col) + 1)
         gained[name] = _gained(fresh)
         store.append(name, with_ids)
 
     def add_links(name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        fresh = materialise(new_keys(rows, store.read(name), keys))
+        small = fits_broadcast(getattr(batch, name))
+        fresh = materialise(new_keys(rows, store.read(name), keys, small))
         gained[name] = _gained(fresh)
         store.append(name, fresh)
 
@@ -164,7 +166,7 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
         titles = lookup(_first_batch(keep(batch.titles), TITLE_KEY), contents, {"tconst": "tconst"}, "content_id")
         stored_titles = _with_title_key(store.read("titles"))
         title_key = ["content_id", "name", "type_key", "region_key", "language_key"]
-        fresh_titles = materialise(new_keys(titles, stored_titles, title_key))
+        fresh_titles = materialise(new_keys(titles, stored_titles, title_key, fits_broadcast(batch.titles)))
         gained["titles"] = _gained(fresh_titles)
         store.append("titles", assign_ids(fresh_titles, ["first_batch", *TITLE_KEY], "title_id",
                                           max_id(stored_titles, "title_id") + 1))

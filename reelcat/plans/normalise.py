@@ -193,8 +193,10 @@ class NaturalBatch:
 
         Entity tables are range-sorted by their natural key (after ``by``) so that ids can
         be numbered straight from the staged files; with ``sort=False`` (when ids are
-        assigned later, to the new rows only) they are staged unsorted like the credits.  The two
-        pair tables are only read once, when written, and stay lazy.
+        assigned later, or need not follow key order) they are staged unsorted like the
+        credits, and the two pair tables are staged too so that their sizes can be checked
+        cheaply.  When sorted, the pair tables are read only once, when written, and stay
+        lazy.
         """
         def key_sorted(df: DataFrame, key: Sequence[str]) -> DataFrame:
             return sorted_table(df, [*by, *key]) if sort else materialise(df)
@@ -204,10 +206,10 @@ class NaturalBatch:
             titles=key_sorted(self.titles, TITLE_KEY),
             persons=key_sorted(self.persons, ["nconst"]),
             person_content=materialise(self.person_content),
-            content_genre=self.content_genre,
+            content_genre=self.content_genre if sort else materialise(self.content_genre),
             genres=key_sorted(self.genres, ["name"]),
             professions=key_sorted(self.professions, ["name"]),
-            person_profession=self.person_profession,
+            person_profession=self.person_profession if sort else materialise(self.person_profession),
         )
 
 

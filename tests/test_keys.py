@@ -25,5 +25,5 @@ def test_new_keys_keeps_only_unstored_keys(spark):
     stored = spark.createDataFrame([("a",), ("b",)], "k string")
     batch = spark.createDataFrame([("b", 1), ("c", 2), ("c", 3)], "k string, v int")
     assert sorted(tuple(r) for r in new_keys(batch, stored, ["k"]).collect()) == [("c", 2), ("c", 3)]
-    assert sorted(tuple(r) for r in new_keys(batch, stored, ["k"], max_broadcast_rows=0).collect()) == [
+    assert sorted(tuple(r) for r in new_keys(batch, stored, ["k"], small_batch=False).collect()) == [
         ("c", 2), ("c", 3)]
