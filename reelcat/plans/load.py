@@ -9,10 +9,11 @@ Batch semantics:
   rows and ids never change and replaying a batch adds nothing;
 * new ids continue from the stored maximum, in natural-key order.
 
-``incremental_load`` applies batches one by one to a stored catalogue and records each
-applied batch, so a rerun after a stop skips what is done.  ``refreshed_tables``
-computes the same end state in one pass over all batches (grouping by batch instead of
-looping), which is what the read-only ``updated_*`` questions use.
+``apply_batches`` applies pending batches to a stored catalogue in batch order and
+records each applied batch, so a rerun after a stop skips what is done; all pending
+batches are deduplicated and validated in one pass grouped by ``batch_no``, and each
+table gets one append.  ``RefreshedTables`` computes the same end state without writing,
+which is what the read-only ``updated_*`` questions use.
 """
 
 from __future__ import annotations

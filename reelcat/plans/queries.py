@@ -8,7 +8,6 @@ store tables write them to a fresh run folder under the session's warehouse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelcat.operators.keys import assign_ids
 from reelcat.operators.quality import foreign_key_orphans as count_orphans
