@@ -131,7 +131,8 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
     if not present:
         return spark.createDataFrame([], BATCH_LOG_SCHEMA)
 
-    batch = NaturalBatch.from_clean(pending, by=("batch_no",)).materialised(by=("batch_no",), sort=False)
+    batch = NaturalBatch.from_clean(pending, by=("batch_no",)).materialised(by=("batch_no",), sort=False,
+                                                                           stage_pairs=True)
     report = constraint_report({t: getattr(batch, t) for t in _RULE_TABLES}, by=("batch_no",))
     rejected = sorted(r[0] for r in report.select("batch_no").distinct().collect())
     accepted = sorted(set(present) - set(rejected))

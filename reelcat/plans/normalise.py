@@ -188,15 +188,14 @@ class NaturalBatch:
             person_profession=person_profession_pairs(clean, by),
         )
 
-    def materialised(self, by: Sequence[str] = (), sort: bool = True) -> NaturalBatch:
+    def materialised(self, by: Sequence[str] = (), sort: bool = True, stage_pairs: bool = False) -> NaturalBatch:
         """The tables that validation and ids read, each staged once.
 
         Entity tables are range-sorted by their natural key (after ``by``) so that ids can
         be numbered straight from the staged files; with ``sort=False`` (when ids are
         assigned later, or need not follow key order) they are staged unsorted like the
-        credits, and the two pair tables are staged too so that their sizes can be checked
-        cheaply.  When sorted, the pair tables are read only once, when written, and stay
-        lazy.
+        credits.  The two pair tables stay lazy unless ``stage_pairs`` asks for them to be
+        staged too, so that their sizes can be checked cheaply.
         """
         def key_sorted(df: DataFrame, key: Sequence[str]) -> DataFrame:
             return sorted_table(df, [*by, *key]) if sort else materialise(df)
@@ -206,10 +205,10 @@ class NaturalBatch:
             titles=key_sorted(self.titles, TITLE_KEY),
             persons=key_sorted(self.persons, ["nconst"]),
             person_content=materialise(self.person_content),
-            content_genre=self.content_genre if sort else materialise(self.content_genre),
+            content_genre=materialise(self.content_genre) if stage_pairs else self.content_genre,
             genres=key_sorted(self.genres, ["name"]),
             professions=key_sorted(self.professions, ["name"]),
-            person_profession=self.person_profession if sort else materialise(self.person_profession),
+            person_profession=materialise(self.person_profession) if stage_pairs else self.person_profession,
         )
 
 
