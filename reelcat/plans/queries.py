@@ -62,38 +62,46 @@ def csv_scan_infer(spark: SparkSession, folder: str) -> DataFrame:
 # --- the catalogue tables of the snapshot --------------------------------------------------
 
 def build_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per title from its last line, with a dense id in tconst order."""
     rows = typed_contents(_snapshot_batch(spark, folder).contents)
     return assign_ids(rows, ["tconst"], "content_id").select(*CATALOGUE_SCHEMAS["contents"].fieldNames())
 
 
 def build_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct genre name of the clean lines, with an id."""
     return assign_ids(_snapshot_batch(spark, folder).genres, ["name"], "genre_id")
 
 
 def build_professions(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared professions plus every credit role, with an id."""
     return assign_ids(_snapshot_batch(spark, folder).professions, ["name"], "profession_id")
 
 
 def build_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per person id from its last line, with a dense id in nconst order."""
     rows = typed_persons(_snapshot_batch(spark, folder).persons)
     return assign_ids(rows, ["nconst"], "person_id").select(*CATALOGUE_SCHEMAS["persons"].fieldNames())
 
 
 def build_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per alternative-title key from its first line, with an id."""
     rows = _snapshot_batch(spark, folder).titles
     return assign_ids(rows, TITLE_KEY, "title_id").select(
         "title_id", "tconst", "name", "type", "region", "language", "attributes", "is_original_title")
 
 
 def build_content_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (tconst, genre) pairs from every clean line."""
     return _snapshot_batch(spark, folder).content_genre
 
 
 def build_person_profession(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (nconst, profession) pairs from declared professions."""
     return _snapshot_batch(spark, folder).person_profession
 
 
 def build_person_content(spark: SparkSession, folder: str) -> DataFrame:
+    """One credit per (tconst, nconst) from the pair's last line."""
     return _snapshot_batch(spark, folder).person_content.select(
         "tconst", "nconst", "profession", "person_job", "characters", "is_known_for")
 
@@ -152,26 +160,32 @@ def _refreshed(spark: SparkSession, folder: str) -> load.RefreshedTables:
 
 
 def updated_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Contents after the snapshot and every accepted delta batch; stored titles never change."""
     return _refreshed(spark, folder).contents()
 
 
 def updated_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Alternative titles after the snapshot and every accepted delta batch."""
     return _refreshed(spark, folder).titles()
 
 
 def updated_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons after the snapshot and every accepted delta batch; stored persons never change."""
     return _refreshed(spark, folder).persons()
 
 
 def updated_person_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits after the snapshot and every accepted delta batch; a stored credit keeps its role."""
     return _refreshed(spark, folder).person_content()
 
 
 def updated_content_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Title-genre pairs from the snapshot and every accepted delta batch."""
     return _refreshed(spark, folder).content_genre()
 
 
 def updated_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """(kind, name, nconst): genre and profession names and person-profession links after all accepted batches."""
     return _refreshed(spark, folder).vocabularies()
 
 
@@ -234,25 +248,30 @@ class _LazyTables(dict):
 
 
 def worst_actors(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """The ``limit`` persons with the lowest mean title rating over their acting credits."""
     t = _snapshot_catalogue(spark, folder)
     return analytics.worst_actors(t["contents"], t["persons"], t["person_content"], t["professions"], limit)
 
 
 def top_directors(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """The ``limit`` persons with the most director credits on movies."""
     t = _snapshot_catalogue(spark, folder)
     return analytics.top_directors(t["contents"], t["persons"], t["person_content"], t["professions"], limit)
 
 
 def genres_by_title_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Every linked genre with its number of titles, most common first."""
     t = _snapshot_catalogue(spark, folder)
     return analytics.genres_by_title_count(t["content_genre"], t["genres"])
 
 
 def genres_by_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored votes-per-genre mart ranked by votes, NULL first."""
     return analytics.genres_by_votes(genre_votes_mart(spark, folder))
 
 
 def top_movies(spark: SparkSession, folder: str, min_votes: int = 50_000, limit: int = 250) -> DataFrame:
+    """The ``limit`` best-rated movies with more than ``min_votes`` votes; unrated ones lead."""
     t = _snapshot_catalogue(spark, folder)
     return analytics.top_movies(t["contents"], min_votes, limit)
 
@@ -268,14 +287,17 @@ def keyed_result_export(spark: SparkSession, folder: str) -> DataFrame:
 # --- runbooks ------------------------------------------------------------------------------
 
 def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the catalogue from scratch, replace the mart, then answer and export the five questions."""
     return runbooks.full_rebuild(read_snapshot(spark, folder), _store(spark, "full_rebuild"))
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every delta batch, rebuild the mart over all files, then answer and export."""
     return runbooks.daily_refresh(spark, read_snapshot(spark, folder), read_updates(spark, folder),
                                   _store(spark, "daily_refresh"))
 
 
 def legacy_answers(spark: SparkSession, folder: str, lines: int = 100_000) -> DataFrame:
+    """The answers of a catalogue holding only the first ``lines`` lines, with the mart over all lines."""
     return runbooks.legacy_answers(read_snapshot(spark, folder), _store(spark, "legacy_answers"), lines)
 
