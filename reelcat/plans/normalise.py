@@ -278,3 +278,35 @@ class Catalogue:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def keyed_by_natural_keys(batch: NaturalBatch) -> dict[str, DataFrame]:
+    """The eight tables with each id column holding the natural key it stands for.
+
+    Ids are a one-to-one renaming of natural keys, so any question that joins on ids
+    and never shows them gives the same answer on these tables as on the stored ones,
+    without numbering anything.  Credits without a person are left out, as in the
+    stored catalogue.
+    """
+    contents = typed_contents(batch.contents).select(F.col("tconst").alias("content_id"), "tconst", "type",
+                                                     "primary_title", "original_title", "runtime_minutes",
+                                                     "average_rating", "num_votes")
+    persons = typed_persons(batch.persons).select(F.col("nconst").alias("person_id"), "nconst", "name",
+                                                  "birth_year", "death_year")
+    credits = batch.person_content.where(F.col("nconst").isNotNull() & F.col("profession").isNotNull())
+    return {
+        "contents": contents,
+        "persons": persons,
+        "person_content": credits.select(F.col("nconst").alias("person_id"), F.col("tconst").alias("content_id"),
+                                         F.col("profession").alias("person_profession_id"), "person_job",
+                                         "characters", "is_known_for"),
+        "professions": batch.professions.select(F.col("name").alias("profession_id"), "name"),
+        "genres": batch.genres.select(F.col("name").alias("genre_id"), "name"),
+        "content_genre": batch.content_genre.select(F.col("tconst").alias("content_id"),
+                                                    F.col("genre").alias("genre_id")),
+        "person_profession": batch.person_profession.select(F.col("nconst").alias("person_id"),
+                                                            F.col("profession").alias("profession_id")),
+        "titles": batch.titles.select(F.lit(None).cast("long").alias("title_id"), "name", "type", "region",
+                                      "language", "attributes", "is_original_title",
+                                      F.col("tconst").alias("content_id")),
+    }

@@ -14,9 +14,9 @@ from reelcat.operators.quality import foreign_key_orphans as count_orphans
 from reelcat.plans import analytics, load, mart, runbooks
 from reelcat.plans.normalise import (
     TITLE_KEY,
-    Catalogue,
     NaturalBatch,
     clean_feed as clean_lines,
+    keyed_by_natural_keys,
     parse_wide_feed as parse_lines,
     typed_contents,
     typed_persons,
@@ -223,28 +223,16 @@ def jdbc_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 # --- the five questions --------------------------------------------------------------------
 
 def _snapshot_catalogue(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The snapshot catalogue built in memory and validated; empty tables if it fails.
+    """The snapshot catalogue the questions read: validated, and empty if validation fails.
 
-    The questions never show ids, so the staged tables are not sorted: ids are still
-    unique (numbered from the staged files), just not in key order.
+    The questions join on ids but never show them, so they run on the natural-key
+    tables with the natural keys standing in for ids (``keyed_by_natural_keys``); the
+    answers equal those on the stored catalogue, and nothing is staged or numbered.
     """
-    batch = _snapshot_batch(spark, folder).materialised(sort=False)
+    batch = _snapshot_batch(spark, folder)
     if load.batch_report(batch, 0).limit(1).count() > 0:
         return {t: spark.createDataFrame([], s) for t, s in CATALOGUE_SCHEMAS.items()}
-    cat = Catalogue(batch)
-    return _LazyTables(cat)
-
-
-class _LazyTables(dict):
-    """Catalogue tables built on first access."""
-
-    def __init__(self, cat: Catalogue):
-        super().__init__()
-        self._cat = cat
-
-    def __missing__(self, name: str) -> DataFrame:
-        self[name] = self._cat.table(name)
-        return self[name]
+    return keyed_by_natural_keys(batch)
 
 
 def worst_actors(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
