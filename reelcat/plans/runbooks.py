@@ -2,8 +2,8 @@
 
 ``full_rebuild`` loads the snapshot from scratch, ``daily_refresh`` applies the pending
 delta batches and rebuilds the mart over every file, and ``legacy_answers`` reproduces
-the original system, whose catalogue held only the first chunk of the feed while its
-mart covered the whole feed.
+the legacy setup, in which the catalogue held only the first chunk of the feed while
+the mart covered the whole feed.
 """
 
 from __future__ import annotations
