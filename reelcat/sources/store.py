@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcat.schemas import CATALOGUE_SCHEMAS, CATALOGUE_TABLES, MART_SCHEMA, MART_TABLE
+from reelcat.schemas import CATALOGUE_SCHEMAS, CATALOGUE_TABLES, MART_SCHEMA, MART_TABLE, UPDATES_TEXT_SCHEMA
 
 BATCH_LOG = "_applied_batches"
+RECEIVED_LINES = "_received_lines"  # delta lines received by the stream, not yet all applied
 BATCH_LOG_SCHEMA = T.StructType(
     [T.StructField("batch_no", T.IntegerType()), T.StructField("accepted", T.BooleanType())]
     + [T.StructField(f"new_{t}", T.LongType()) for t in CATALOGUE_TABLES])
 
-_SCHEMAS = {**CATALOGUE_SCHEMAS, MART_TABLE: MART_SCHEMA, BATCH_LOG: BATCH_LOG_SCHEMA}
+_SCHEMAS = {**CATALOGUE_SCHEMAS, MART_TABLE: MART_SCHEMA, BATCH_LOG: BATCH_LOG_SCHEMA,
+            RECEIVED_LINES: UPDATES_TEXT_SCHEMA}
 
 
 class CatalogueStore:

@@ -1,42 +1,76 @@
 """Delta batches as a stream: arriving update files applied onto the stored catalogue.
 
 The stream reads the delta files with Structured Streaming and hands each micro-batch
-to ``foreachBatch``.  Inside it, the lines are split by ``batch_no`` and the batches are
-applied in ascending order with exactly the rules of the batch load (validate whole,
-reject whole, append new keys only).  Two records make a stop at any point safe:
-
-* the stream's checkpoint remembers which files were consumed, so a restart reads
-  only new files;
-* the catalogue's batch log remembers which batches were applied, so a micro-batch that
-  is replayed after a crash skips the batches it already applied, and a batch that was
-  cut short is completed by its replay (its appends only add missing keys).
+to ``foreachBatch``, which appends the lines to a table of received lines in the
+catalogue's folder.  A delivery batch is applied only once it is closed: when the
+latest arrival time seen is at least ``allowed_lateness`` after the batch's first
+arrival, so that lines arriving a few days late still belong to their batch.  Closed
+batches are applied in ascending ``batch_no`` with exactly the rules of the batch load
+(validate whole, reject whole, append new keys only).  A run over the files available
+now can end by applying every batch received (when the feed is complete) or leave the
+open batches for the next run.
+
+Stops are safe at any point:
+
+* the stream's checkpoint remembers which files were consumed, so a restart reads only
+  new files; a micro-batch replayed after a crash appends lines that are already
+  there, which deduplication ignores;
+* the catalogue's batch log remembers which batches were applied, so a batch is
+  applied once, and a batch cut short is completed by its replay (its appends only add
+  missing keys).
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelcat.plans.load import apply_batches
 from reelcat.schemas import UPDATES_TEXT_SCHEMA
-from reelcat.sources.store import CatalogueStore
+from reelcat.sources.store import RECEIVED_LINES, CatalogueStore
 
+ALLOWED_LATENESS = timedelta(days=4)
 
-def apply_micro_batch(store: CatalogueStore, lines: DataFrame) -> None:
-    """Apply every delta batch in the micro-batch that the store has not applied yet.
 
-    Batches are applied in ascending ``batch_no`` with the batch load's rules.  The
-    micro-batch is persisted for the duration, since it is scanned once per table.
-    """
-    lines = lines.persist()
-    try:
-        apply_batches(store, lines)
-    finally:
-        lines.unpersist()
+def closed_batches(received: DataFrame, applied: set[int], allowed_lateness: timedelta | None) -> list[int]:
+    """Batches that may be applied now, in order: a prefix of the unapplied batches whose
+    first arrival is at least ``allowed_lateness`` before the latest arrival seen.
+    ``None`` closes every received batch.  One row per batch reaches the driver."""
+    per_batch = received.groupBy("batch_no").agg(F.min("arrived_at").alias("first_arrival"))
+    latest = received.agg(F.max("arrived_at")).first()[0]
+    out = []
+    for batch_no, first_arrival in sorted(per_batch.collect()):
+        if batch_no in applied:
+            continue
+        if allowed_lateness is not None and (latest is None or first_arrival + allowed_lateness > latest):
+            break
+        out.append(batch_no)
+    return out
+
+
+def apply_closed_batches(store: CatalogueStore, allowed_lateness: timedelta | None = ALLOWED_LATENESS) -> list[int]:
+    """Apply the received batches that are closed; returns their numbers."""
+    received = store.read(RECEIVED_LINES)
+    applied = {r[0] for r in store.applied_batches().select("batch_no").collect()}
+    ready = closed_batches(received, applied, allowed_lateness)
+    if ready:
+        apply_batches(store, received.where(F.col("batch_no").isin(ready)))
+    return ready
+
+
+def receive_micro_batch(store: CatalogueStore, lines: DataFrame,
+                        allowed_lateness: timedelta | None = ALLOWED_LATENESS) -> None:
+    """Record a micro-batch's lines, then apply every batch that is now closed."""
+    store.append(RECEIVED_LINES, lines)
+    apply_closed_batches(store, allowed_lateness)
 
 
 def start_stream_load(spark: SparkSession, source: str, store: CatalogueStore, checkpoint: str,
-                      files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                      files_per_trigger: int = 1, available_now: bool = True,
+                      allowed_lateness: timedelta | None = ALLOWED_LATENESS) -> StreamingQuery:
     """Start the stream from the delta files at ``source`` onto ``store``.
 
     ``checkpoint`` must be a shared folder that survives restarts; restarting with the
@@ -46,16 +80,24 @@ def start_stream_load(spark: SparkSession, source: str, store: CatalogueStore, c
               .option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source))
     writer = (stream.writeStream
-              .foreachBatch(lambda df, _epoch: apply_micro_batch(store, df))
+              .foreachBatch(lambda df, _epoch: receive_micro_batch(store, df, allowed_lateness))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def run_stream_load(spark: SparkSession, source: str, store: CatalogueStore, checkpoint: str,
-                    files_per_trigger: int = 1) -> None:
-    """Consume every delta file available now, then stop."""
-    query = start_stream_load(spark, source, store, checkpoint, files_per_trigger)
+                    files_per_trigger: int = 1, allowed_lateness: timedelta | None = ALLOWED_LATENESS,
+                    flush: bool = True) -> None:
+    """Consume every delta file available now.
+
+    With ``flush`` every batch received is then applied (the feed is complete); without
+    it, batches still open wait for their late lines and the next run.
+    """
+    query = start_stream_load(spark, source, store, checkpoint, files_per_trigger,
+                              allowed_lateness=allowed_lateness)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if flush:
+        apply_closed_batches(store, None)

@@ -16,27 +16,35 @@ def table_rows(store, name):
     return sorted(tuple(r) for r in store.read(name).collect())
 
 
-def test_stream_survives_a_restart(spark, scratch, data_dir):
+def test_stream_with_late_lines_survives_a_restart(spark, scratch, data_dir):
     small = f"{data_dir}/sf0.001"
     updates = read_updates(spark, small)
     arrivals = f"{scratch}/stream/arrivals"
-    # Delta files arrive one per batch; the first ten arrive before the stop, the rest after.
-    for b in range(1, 31):
-        updates.where(F.col("batch_no") == b).coalesce(1).write.parquet(f"{arrivals}/batch_{b:02d}")
+    days = sorted(r[0] for r in updates.select(F.to_date("arrived_at")).distinct().collect())
+
+    def deliver(some_days):
+        # One file per arrival day: a batch's late lines come with a later day's file.
+        for d in some_days:
+            one_day = updates.where(F.to_date("arrived_at") == F.lit(d))
+            one_day.coalesce(1).write.parquet(f"{arrivals}/day_{d:%Y%m%d}")
 
     streamed = CatalogueStore(spark, f"{scratch}/stream/catalogue")
     load.normalise_into(read_snapshot(spark, small), streamed)
-    streamed.record_batches([[0, True] + [0] * len(CATALOGUE_TABLES)])
     checkpoint = f"{scratch}/stream/checkpoint"
-    run_stream_load(spark, f"{arrivals}/batch_0*/*.parquet", streamed, checkpoint, files_per_trigger=4)
-    run_stream_load(spark, f"{arrivals}/batch_*/*.parquet", streamed, checkpoint, files_per_trigger=8)
+    source = f"{arrivals}/day_*/*.parquet"
+    deliver(days[: len(days) // 2])
+    run_stream_load(spark, source, streamed, checkpoint, files_per_trigger=6, flush=False)
+    applied_before_stop = {r.batch_no for r in streamed.applied_batches().collect()}
+    deliver(days[len(days) // 2:])
+    run_stream_load(spark, source, streamed, checkpoint, files_per_trigger=6)
 
     batch_loaded = CatalogueStore(spark, f"{scratch}/stream/batch")
     load.incremental_load(spark, read_snapshot(spark, small), updates, batch_loaded)
     for t in CATALOGUE_TABLES:
         assert table_rows(streamed, t) == table_rows(batch_loaded, t), t
     applied = sorted(r.batch_no for r in streamed.applied_batches().collect())
-    assert applied == list(range(31))
+    assert applied == list(range(1, 31))
+    assert 0 < len(applied_before_stop) < 15  # open batches waited for their late lines
 
 
 def test_csv_lines_parse_like_the_csv_files(spark, scratch, data_dir):
