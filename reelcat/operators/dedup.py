@@ -9,8 +9,6 @@ a single row, so no reducer receives all of its lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,9 +38,3 @@ def keep_first(df: DataFrame, keys: dict[str, ColumnLike], values: dict[str, Col
     """One row per key with every value taken from the key's row with the smallest ``order``."""
     return _pick(df, keys, values, order, F.min_by)
 
-
-def distinct_items(df: DataFrame, keys: Sequence[ColumnLike], list_col: Column, item_name: str) -> DataFrame:
-    """Distinct (keys..., item) rows for the items of an array column; NULL arrays give none."""
-    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    return (df.select(*key_cols, F.explode(list_col).alias(item_name))
-              .distinct())

@@ -56,6 +56,9 @@ def test_csv_lines_parse_like_the_csv_files(spark, scratch, data_dir):
     from_files = csv_feed.read_feed_csv(spark, f"{folder}/*/*.txt")
     from_lines = csv_feed.parse_csv_lines(lines).drop("line_id")
     assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(map(tuple, from_lines.collect()), key=repr)
+    inferred = dict(csv_feed.read_feed_csv_inferred(spark, f"{folder}/*/*.txt").dtypes)
+    assert inferred["numVotes"] == "int" and inferred["averageRating"] == "double"
+    assert inferred["tconst"] == "string" and inferred["characters"] == "string"
 
 
 def test_csv_quoting_and_nulls(spark):
