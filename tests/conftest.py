@@ -21,7 +21,7 @@ def scratch() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch):
-    session = (SparkSession.builder.master("local[4]")
+    session = (SparkSession.builder.master("local[*]")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
