@@ -61,6 +61,73 @@ def constraint_report(tables: dict[str, DataFrame], by: Sequence[str] = ("batch_
     return report.where(F.col("violations") > 0)
 
 
+def _line_tables() -> dict:
+    """How each checked table is keyed and deduplicated over the clean feed lines: the key
+    expressions, whether the first or the last line wins, and which line column holds
+    each checked stored column."""
+    return {
+        "contents": ({"tconst": F.col("tconst")}, "last",
+                     {"tconst": "tconst", "type": "title_type", "primary_title": "primary_title",
+                      "runtime_minutes": "runtime_minutes", "average_rating": "avg_rating",
+                      "num_votes": "num_votes"}),
+        "titles": ({"tconst": F.col("tconst"), "name": F.col("title"),
+                    "type_key": F.coalesce("types", F.lit("None")),
+                    "region_key": F.coalesce("region", F.lit("None")),
+                    "language_key": F.coalesce("language", F.lit("None"))}, "first",
+                   {"name": "title", "type": "types", "region": "region", "language": "language"}),
+        "persons": ({"nconst": F.col("nconst")}, "last",
+                    {"nconst": "nconst", "name": "primary_name", "birth_year": "birth_year",
+                     "death_year": "death_year"}),
+        "person_content": ({"tconst": F.col("tconst"), "nconst": F.col("nconst")}, "last",
+                           {"profession": "category"}),
+    }
+
+
+def line_constraint_report(clean: DataFrame, by: Sequence[str] = ("batch_no",)) -> DataFrame:
+    """``constraint_report`` computed straight from clean feed lines, without deduplicating rows.
+
+    Each line's rule results for a table are packed into one integer bitmask, and the
+    mask of the line that deduplication would keep is picked with ``max_by``/``min_by``
+    over (int, long) buffers, which Spark hash-aggregates with a map-side partial, so no
+    sort is needed.  The counts equal those over the deduplicated tables.
+    """
+    parts = []
+    for table, (key, wins, columns) in _line_tables().items():
+        rules = _rules_for(table)
+        lines = clean.where(F.col("nconst").isNotNull()) if table == "persons" else clean
+        renamed = lines.select(*by, "src_pos", *[e.alias(f"_key_{k}") for k, e in key.items()],
+                               *[F.col(src).alias(dst) for dst, src in columns.items() if dst not in key])
+        for k in key:
+            if k in columns:
+                renamed = renamed.withColumn(k, F.col(f"_key_{k}"))
+        mask = sum((F.when(cond, F.lit(1 << i)).otherwise(F.lit(0)) for i, (_, cond) in enumerate(rules)),
+                   F.lit(0))
+        pick = F.max_by if wins == "last" else F.min_by
+        per_key = renamed.groupBy(*by, *[f"_key_{k}" for k in key]).agg(pick(mask, "src_pos").alias("_mask"))
+        counts = per_key.groupBy(*by).agg(*[F.count_if((F.col("_mask").bitwiseAND(1 << i)) != 0).alias(f"_r{i}")
+                                            for i in range(len(rules))])
+        per_rule = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"_r{i}").alias("violations"))
+                             for i, (name, _) in enumerate(rules)])
+        parts.append(counts.select(*by, F.inline(per_rule)))
+    for table, source in (("genres", "genres"), ("professions", None)):
+        if source:
+            names = clean.select(*by, F.explode(F.split(source, ",", -1)).alias("name"))
+        else:
+            declared = clean.select(*by, F.explode(F.split("primary_professions", ",", -1)).alias("name"))
+            names = declared.unionByName(clean.where(F.col("category").isNotNull())
+                                         .select(*by, F.col("category").alias("name")))
+        rules = _rules_for(table)
+        distinct = names.distinct()
+        counts = distinct.groupBy(*by).agg(*[F.count_if(cond).alias(f"_r{i}") for i, (_, cond) in enumerate(rules)])
+        per_rule = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"_r{i}").alias("violations"))
+                             for i, (name, _) in enumerate(rules)])
+        parts.append(counts.select(*by, F.inline(per_rule)))
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    return report.where(F.col("violations") > 0)
+
+
 def foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose id matches no parent row, counted per reference; NULL ids are orphans."""
     parts = []

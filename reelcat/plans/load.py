@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reelcat.functions import none_key
 from reelcat.operators.keys import assign_ids, fits_broadcast, lookup, materialise, max_id, new_keys
-from reelcat.operators.quality import constraint_report
+from reelcat.operators.quality import constraint_report, line_constraint_report
 from reelcat.plans.normalise import (
     TITLE_KEY,
     Catalogue,
@@ -57,8 +57,12 @@ def all_batches(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
 def report_all_batches(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     """Violations of every batch in one pass: each batch is deduplicated on its own by
     grouping on ``batch_no`` together with the natural key."""
-    batch = NaturalBatch.from_clean(clean_feed(all_batches(snapshot, updates)), by=("batch_no",))
-    return constraint_report({t: getattr(batch, t) for t in _RULE_TABLES}, by=("batch_no",))
+    return line_constraint_report(clean_feed(all_batches(snapshot, updates)), by=("batch_no",))
+
+
+def feed_report(feed: DataFrame, batch_no: int = 0) -> DataFrame:
+    """Violations of one batch of raw feed lines, without staging its deduplicated tables."""
+    return line_constraint_report(clean_feed(feed).withColumn("batch_no", F.lit(batch_no)), by=("batch_no",))
 
 
 # --- one batch onto a stored catalogue --------------------------------------------------

@@ -229,10 +229,9 @@ def _snapshot_catalogue(spark: SparkSession, folder: str) -> dict[str, DataFrame
     tables with the natural keys standing in for ids (``keyed_by_natural_keys``); the
     answers equal those on the stored catalogue, and nothing is staged or numbered.
     """
-    batch = _snapshot_batch(spark, folder)
-    if load.batch_report(batch, 0).limit(1).count() > 0:
+    if load.feed_report(read_snapshot(spark, folder)).limit(1).count() > 0:
         return {t: spark.createDataFrame([], s) for t, s in CATALOGUE_SCHEMAS.items()}
-    return keyed_by_natural_keys(batch)
+    return keyed_by_natural_keys(_snapshot_batch(spark, folder))
 
 
 def worst_actors(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:

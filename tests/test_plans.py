@@ -49,3 +49,9 @@ def test_no_python_rows_and_no_cartesian_products(spark, data_dir, job):
 
 def test_top_k_is_planned_as_a_bounded_top_k(spark, data_dir):
     assert "TakeOrderedAndProject" in plan(q.top_movies(spark, f"{data_dir}/sf0.001"))
+
+
+def test_validation_picks_rule_masks_by_hash_aggregation(spark, data_dir):
+    text = plan(q.constraint_report(spark, f"{data_dir}/sf0.001"))
+    assert "partial_max_by" in text and "partial_min_by" in text
+    assert "SortAggregate" not in text
