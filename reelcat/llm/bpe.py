@@ -21,18 +21,19 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcat.llm.text_arrays import gather_runs, hash_words, join_texts, split_words, text_blocks
+from reelcat.llm.arrow_columns import add_columns
+from reelcat.llm.text_arrays import gather_runs, hash_words, join_texts, split_words
 
 WORD_END = "</w>"
 _END = "\x00"  # stands for the word end while scanning; no byte symbol maps to it
@@ -41,8 +42,8 @@ _START = -2  # marks the start of a word among last tokens
 _NEVER = 1 << 60
 CACHED_WORDS = 400_000  # words whose ids a worker remembers before it starts afresh
 
-PACKED = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType()),
-                       T.StructField("decoded", T.StringType())])
+PACKED = [T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType()),
+          T.StructField("decoded", T.StringType())]
 
 
 def byte_symbols() -> list[str]:
@@ -263,20 +264,12 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
     """``docs`` with ``n_tokens``, ``token_ids`` (packed little-endian uint32) and ``decoded``."""
     with open(vocabulary, encoding="utf-8") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
-    kept = [c for c in docs.columns if c not in PACKED.fieldNames()]
-    schema = T.StructType([docs.schema[c] for c in kept] + PACKED.fields)
-    text_at = kept.index(text)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(content.value)
-        for batch in batches:
-            for block in text_blocks(batch.column(text_at)):
-                part = batch.slice(block.first, block.size)
-                ids, decoded = encoder.encode([t or "" for t in part.column(text_at).to_pylist()])
-                n_tokens = pa.compute.divide(pa.compute.binary_length(ids), 4).cast(pa.int64())
-                yield pa.RecordBatch.from_arrays([*part.columns, n_tokens, ids, decoded], names=schema.fieldNames())
-
-    return docs.select(*kept).mapInArrow(run, schema)
+
+    def run(texts: pa.Array) -> list[pa.Array]:
+        ids, decoded = _encoder(content.value).encode([t or "" for t in texts.to_pylist()])
+        return [pc.divide(pc.binary_length(ids), 4).cast(pa.int64()), ids, decoded]
+
+    return add_columns(docs, PACKED, run, text)
 
 
 def token_digests(spark, folder: str) -> DataFrame:
