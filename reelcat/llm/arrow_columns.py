@@ -45,3 +45,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
     rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull() & (F.length("text") <= max_chars))
             .join(chosen, "doc_id").select("doc_id", "text", label).toArrow().sort_by([("doc_id", "ascending")]))
     return rows["text"].to_pylist(), rows[label].to_pylist()
+
+
+def text_sample(docs: DataFrame, rows: int, max_chars: int) -> list[str]:
+    """At most ``rows`` texts of up to ``max_chars`` characters, picked by a hash of their id."""
+    short = docs.where(F.length("text") <= max_chars)
+    ids = short.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    found = short.select("doc_id", "text").join(F.broadcast(ids), "doc_id").limit(2 * rows).toArrow()
+    return found.sort_by([("doc_id", "ascending"), ("text", "ascending")])["text"].to_pylist()
