@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -30,10 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcat.llm.arrow_columns import add_columns, labelled_sample
-from reelcat.llm.text_arrays import hash_windows, hash_words, join_texts, sorted_sets, split_words
+from reelcat.llm.text_arrays import hash_windows, hash_words, sorted_sets, split_words, text_blocks
 
 SAMPLE_ROWS = 4_000
 SAMPLE_CHARS = 40_000
+MIN_SURPRISE = 5.0
 FIELDS = [T.StructField("toxicity", T.DoubleType())]
 
 # Characters that are written in place of Latin letters.
@@ -112,46 +113,61 @@ def without_copies(texts: list[str], labels: list[int]) -> tuple[list[str], list
 
     The words of a text that was copied many times would otherwise look like lexicon entries.
     """
-    words = split_words(join_texts([t.encode() for t in texts]))
-    hashes, bounds = sorted_sets(*hash_windows(hash_words(words), words.bounds, 5))
     seen: set[int] = set()
     kept = []
-    for i in range(len(texts)):
-        own = set(hashes[bounds[i]:min(bounds[i] + 4, bounds[i + 1])].tolist())
-        if own.isdisjoint(seen):
-            kept.append(i)
-        seen |= own
+    for block in text_blocks(pa.array(texts, pa.string())):
+        words = split_words(block)
+        hashes, bounds = sorted_sets(*hash_windows(hash_words(words), words.bounds, 5))
+        for i in range(block.size):
+            own = set(hashes[bounds[i]:min(bounds[i] + 4, bounds[i + 1])].tolist())
+            if own.isdisjoint(seen):
+                kept.append(block.first + i)
+            seen |= own
     return [texts[i] for i in kept], [labels[i] for i in kept]
 
 
+def _beginnings(word: str) -> list[str]:
+    """The entries that match a word: its beginnings of 4 to 8 letters and the whole word."""
+    return [f" {word[:n]}" for n in range(4, min(len(word), 9))] + [f" {word} "]
+
+
+def _common_beginnings(texts: list[str], least: float) -> dict[str, int]:
+    """Number of texts for each entry found in at least ``least``; longer ones are only counted under common shorter ones."""
+    common: dict[str, int] = {}
+    for length in [*range(4, 9), None]:
+        found: Counter[str] = Counter()
+        for text in texts:
+            words = set(text.split())
+            if length:
+                found.update({f" {w[:length]}" for w in words if len(w) > length and (length == 4 or f" {w[:length - 1]}" in common)})
+            else:
+                found.update(f" {w} " for w in words if len(w) <= 4 or f" {w[:min(len(w) - 1, 8)]}" in common)
+        common |= {entry: n for entry, n in found.items() if n >= least}
+    return common
+
+
 def learn_lexicon(texts: list[str], toxic: list[int], exceptions: tuple[str, ...] = ()) -> Lexicon:
     """Choose entries that mark toxic texts far beyond chance, and fit the scale."""
     texts, toxic = without_copies(texts, toxic)
     n_toxic = sum(toxic)
     n_clean = len(toxic) - n_toxic
     rate = (n_toxic + 1) / (n_clean + n_toxic + 2)
-    folded = [fold(t) for t in texts]
-    in_toxic: dict[str, set[int]] = defaultdict(set)
+    toxic_texts = [fold(t) for t, label in zip(texts, toxic, strict=True) if label]
     clean_words: Counter[str] = Counter()
-    for i, (text, label) in enumerate(zip(folded, toxic, strict=True)):
-        words = set(text.split())
-        if label:
-            for word in words:
-                for n in range(4, min(len(word), 9)):
-                    in_toxic[f" {word[:n]}"].add(i)
-                in_toxic[f" {word} "].add(i)
-        else:
-            clean_words.update(words)
+    for text, label in zip(texts, toxic, strict=True):
+        if not label:
+            clean_words.update(set(fold(text).split()))
+    in_toxic = _common_beginnings(toxic_texts, MIN_SURPRISE / math.log(1 / rate))
     in_clean: Counter[str] = Counter()
     for word, n in clean_words.items():
-        for k in range(4, min(len(word), 9)):
-            in_clean[f" {word[:k]}"] += n
-        in_clean[f" {word} "] += n
-    # Surprise of seeing an entry only this often in clean texts; it must outweigh the number of entries tried.
-    needed = math.log(len(in_toxic) + 1) + 5
+        for entry in _beginnings(word):
+            if entry in in_toxic:
+                in_clean[entry] += n
+    # Surprise of seeing an entry only this often in clean texts; it must outweigh the number of entries there are.
+    needed = math.log(1 + sum(len(set(t.split())) for t in toxic_texts)) + MIN_SURPRISE
     candidates = []
-    for entry, found in in_toxic.items():
-        a, b = len(found), in_clean[entry]
+    for entry, a in in_toxic.items():
+        b = in_clean[entry]
         share = a / (a + b)
         surprise = a * math.log(share / rate) + (b * math.log((1 - share) / (1 - rate)) if b else 0)
         if share > 0.9 and surprise > needed:
@@ -159,9 +175,9 @@ def learn_lexicon(texts: list[str], toxic: list[int], exceptions: tuple[str, ...
     weights: dict[str, float] = {}
     for _, _, entry in sorted(candidates):
         if not any(entry.startswith(e) or e.startswith(entry.rstrip()) for e in weights):
-            weights[entry] = math.log((len(in_toxic[entry]) + 0.5) / (in_clean[entry] + 0.5) * (1 - rate) / rate)
-    harmless = Counter(f" {word} " for word in clean_words for e in weights
-                       if f" {word} ".startswith(e) and f" {word} " not in in_toxic and clean_words[word] >= 2)
+            weights[entry] = math.log((in_toxic[entry] + 0.5) / (in_clean[entry] + 0.5) * (1 - rate) / rate)
+    harmless = [f" {word} " for word, n in clean_words.items() if n >= 2 and any(f" {word} ".startswith(e) for e in weights)]
+    harmless = [phrase for phrase in harmless if not any(phrase in text for text in toxic_texts)]
     lexicon = Lexicon(weights, frozenset(fold(e) for e in exceptions) | frozenset(harmless))
     x = np.array([lexicon.density(t) for t in texts])
     lexicon.slope, lexicon.offset = _fit_scale(x, np.array(toxic, float), rate)
