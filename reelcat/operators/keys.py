@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from reelcat.session import ensure_checkpoint_dir
 
-# Largest side, in rows, that a lookup or a key filter broadcasts; larger sides are shuffle-joined.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -77,40 +74,20 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows and may be broadcast to every task.
+def lookup(rows: DataFrame, dim: DataFrame, on: dict[str, str], id_col: str, id_alias: str | None = None) -> DataFrame:
+    """Replace natural keys with the dimension's id; a row whose key the dimension lacks is an error.
 
-    The count is an action, so call this on a materialised (staged or stored) frame.
+    ``on`` maps a column of ``rows`` to the dimension column it matches.  Adaptive execution
+    picks the join from the sizes it measures.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup(rows: DataFrame, dim: DataFrame, on: dict[str, str], id_col: str, id_alias: str | None = None,
-           broadcast_dim: bool = False) -> DataFrame:
-    """Replace natural keys with the dimension's id (inner join: rows without an id drop out).
-
-    ``on`` maps a column of ``rows`` to the dimension column it matches.  Set
-    ``broadcast_dim`` only after checking the dimension's size (``fits_broadcast``).
-    """
-    right = dim.select(*[F.col(d).alias(f"_k_{r}") for r, d in on.items()], F.col(id_col).alias(id_alias or id_col))
-    if broadcast_dim:
-        right = F.broadcast(right)
+    alias = id_alias or id_col
+    right = dim.select(*[F.col(d).alias(f"_k_{r}") for r, d in on.items()], F.col(id_col).alias("_id"))
     cond = [rows[r] == right[f"_k_{r}"] for r in on]
-    return rows.join(right, cond, "inner").drop(*[f"_k_{r}" for r in on])
-
+    key = F.concat_ws(", ", *[F.coalesce(F.col(r).cast("string"), F.lit("NULL")) for r in on])
+    missing = F.raise_error(F.concat(F.lit(f"no {alias} is stored for {', '.join(on)} = "), key)).cast("long")
+    return rows.join(right, cond, "left").withColumn(alias, F.coalesce("_id", missing)).drop("_id", *[f"_k_{r}" for r in on])
 
-def new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str], small_batch: bool | None = None) -> DataFrame:
-    """Rows of ``batch`` whose key is not in ``stored``: the effect of INSERT ... ON CONFLICT DO NOTHING.
 
-    When the batch is small, its keys are broadcast to narrow the stored table first (a
-    left-semi join: the stored table is scanned but never shuffled) and the anti-join
-    runs on two small sides.  A large batch uses a plain shuffled anti-join.
-    ``small_batch`` is the caller's size check (``fits_broadcast`` on a staged table that
-    bounds the batch); without it the batch itself is counted.
-    """
-    if small_batch is None:
-        small_batch = fits_broadcast(batch)
-    if small_batch:
-        batch_keys = batch.select(*keys).distinct()
-        stored = stored.select(*keys).join(F.broadcast(batch_keys), list(keys), "left_semi")
+def new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` whose key is not in ``stored``: the effect of INSERT ... ON CONFLICT DO NOTHING."""
     return batch.join(stored.select(*keys), list(keys), "left_anti")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reelcat.functions import (
     flag_to_boolean,
-    has_prefix,
     list_contains,
     none_key,
     null_token,
@@ -51,7 +50,7 @@ def _contents(spark: SparkSession, folder: str) -> DataFrame:
 def filter_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """Feed lines whose tconst starts with lower-case tt (the test reaches the Parquet scan)."""
     feed = read_snapshot(spark, folder)
-    return feed.where(has_prefix("tconst"))
+    return feed.where(F.col("tconst").startswith("tt"))
 
 
 def null_sentinel(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat.functions import none_key
-from reelcat.operators.keys import assign_ids, fits_broadcast, lookup, materialise, max_id, new_keys
+from reelcat.operators.keys import assign_ids, lookup, materialise, max_id, new_keys
 from reelcat.operators.quality import constraint_report, line_constraint_report
 from reelcat.plans.normalise import (
     TITLE_KEY,
@@ -36,7 +36,7 @@ from reelcat.plans.normalise import (
     typed_persons,
 )
 from reelcat.schemas import CATALOGUE_SCHEMAS, CATALOGUE_TABLES, FEED_COLUMNS, ID_COLUMNS, WRITE_ORDER
-from reelcat.sources.store import BATCH_LOG_SCHEMA, CatalogueStore
+from reelcat.sources.store import BATCH_LOG, BATCH_LOG_SCHEMA, RECEIVED_LINES, CatalogueStore
 
 _RULE_TABLES = ["contents", "titles", "persons", "person_content", "genres", "professions"]
 
@@ -77,6 +77,7 @@ def normalise_into(feed: DataFrame, store: CatalogueStore, batch_no: int = 0) ->
     if batch_report(batch, batch_no).limit(1).count() > 0:
         return False
     catalogue = Catalogue(batch)
+    store.create_empty([BATCH_LOG, RECEIVED_LINES])  # later batches have to be applied to the new tables again
     for name in WRITE_ORDER:
         store.overwrite(name, catalogue.table(name))
     return True
@@ -130,8 +131,9 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
     """
     spark = lines.sparkSession
     done = [r[0] for r in store.applied_batches().select("batch_no").collect()]
-    pending = clean_feed(lines.where(~F.col("batch_no").isin(done)) if done else lines)
-    present = [r[0] for r in pending.select("batch_no").distinct().collect()]
+    waiting = lines.where(~F.col("batch_no").isin(done)) if done else lines
+    present = [r[0] for r in waiting.select("batch_no").distinct().collect()]  # also those that cleaning empties
+    pending = clean_feed(waiting)
     if not present:
         return spark.createDataFrame([], BATCH_LOG_SCHEMA)
 
@@ -147,16 +149,14 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
 
     def add_entities(name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         stored = store.read(name)
-        small = fits_broadcast(getattr(batch, name))
-        fresh = materialise(new_keys(_first_batch(keep(rows), keys), stored, keys, small))
+        fresh = materialise(new_keys(_first_batch(keep(rows), keys), stored, keys))
         id_col = ID_COLUMNS[name]
         with_ids = assign_ids(fresh, ["first_batch", *keys], id_col, max_id(stored, id_col) + 1)
         gained[name] = _gained(fresh)
         store.append(name, with_ids)
 
     def add_links(name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        small = fits_broadcast(getattr(batch, name))
-        fresh = materialise(new_keys(rows, store.read(name), keys, small))
+        fresh = materialise(new_keys(rows, store.read(name), keys))
         gained[name] = _gained(fresh)
         store.append(name, fresh)
 
@@ -167,29 +167,27 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
         add_entities("persons", typed_persons(batch.persons), ["nconst"])
         contents, genres = store.read("contents"), store.read("genres")
         persons, professions = store.read("persons"), store.read("professions")
-        small_genres, small_professions = fits_broadcast(genres), fits_broadcast(professions)
 
         titles = lookup(_first_batch(keep(batch.titles), TITLE_KEY), contents, {"tconst": "tconst"}, "content_id")
         stored_titles = _with_title_key(store.read("titles"))
         title_key = ["content_id", "name", "type_key", "region_key", "language_key"]
-        fresh_titles = materialise(new_keys(titles, stored_titles, title_key, fits_broadcast(batch.titles)))
+        fresh_titles = materialise(new_keys(titles, stored_titles, title_key))
         gained["titles"] = _gained(fresh_titles)
         store.append("titles", assign_ids(fresh_titles, ["first_batch", *TITLE_KEY], "title_id",
                                           max_id(stored_titles, "title_id") + 1))
 
         cg = _first_batch_of_pairs(keep(batch.content_genre), ["tconst", "genre"])
         cg = lookup(lookup(cg, contents, {"tconst": "tconst"}, "content_id"),
-                    genres, {"genre": "name"}, "genre_id", broadcast_dim=small_genres)
+                    genres, {"genre": "name"}, "genre_id")
         add_links("content_genre", cg, ["content_id", "genre_id"])
         pp = _first_batch_of_pairs(keep(batch.person_profession), ["nconst", "profession"])
         pp = lookup(lookup(pp, persons, {"nconst": "nconst"}, "person_id"),
-                    professions, {"profession": "name"}, "profession_id", broadcast_dim=small_professions)
+                    professions, {"profession": "name"}, "profession_id")
         add_links("person_profession", pp, ["person_id", "profession_id"])
         pc = _first_batch(keep(batch.person_content), ["tconst", "nconst"])
-        pc = lookup(pc, persons, {"nconst": "nconst"}, "person_id")
+        pc = lookup(pc.where("nconst IS NOT NULL"), persons, {"nconst": "nconst"}, "person_id")
         pc = lookup(pc, contents, {"tconst": "tconst"}, "content_id")
-        pc = lookup(pc, professions, {"profession": "name"}, "profession_id", "person_profession_id",
-                    broadcast_dim=small_professions)
+        pc = lookup(pc, professions, {"profession": "name"}, "profession_id", "person_profession_id")
         add_links("person_content", pc, ["person_id", "content_id"])
 
     log = [[b, b in accepted] + [gained[t].get(b, 0) for t in CATALOGUE_TABLES] for b in sorted(present)]
@@ -235,8 +233,8 @@ class RefreshedTables:
         lines = clean_feed(all_batches(snapshot, updates))
         self.batch = NaturalBatch.from_clean(lines, by=("batch_no",)).materialised(by=("batch_no",), sort=False)
         report = constraint_report({t: getattr(self.batch, t) for t in _RULE_TABLES}, by=("batch_no",))
-        # One row per rejected batch reaches the driver.
-        self.rejected = sorted(r[0] for r in report.select("batch_no").distinct().collect())
+        # One row per rejected batch reaches the driver.  The snapshot always counts; only delta batches can be rejected.
+        self.rejected = sorted(r[0] for r in report.where("batch_no > 0").select("batch_no").distinct().collect())
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.where(~F.col("batch_no").isin(self.rejected)) if self.rejected else df

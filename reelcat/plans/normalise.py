@@ -30,7 +30,7 @@ from reelcat.functions import (
     to_int,
 )
 from reelcat.operators.dedup import keep_first, keep_last
-from reelcat.operators.keys import fits_broadcast, lookup, materialise, number_rows, sorted_table
+from reelcat.operators.keys import lookup, materialise, number_rows, sorted_table
 from reelcat.schemas import (
     CATALOGUE_SCHEMAS,
     DOUBLE_COLUMNS,
@@ -257,23 +257,21 @@ class Catalogue:
     @cached_property
     def content_genre(self) -> DataFrame:
         pairs = lookup(self.batch.content_genre, self.contents, {"tconst": "tconst"}, "content_id")
-        pairs = lookup(pairs, self.genres, {"genre": "name"}, "genre_id",
-                       broadcast_dim=fits_broadcast(self.batch.genres))
+        pairs = lookup(pairs, self.genres, {"genre": "name"}, "genre_id")
         return pairs.select(*CATALOGUE_SCHEMAS["content_genre"].fieldNames())
 
     @cached_property
     def person_profession(self) -> DataFrame:
         pairs = lookup(self.batch.person_profession, self.persons, {"nconst": "nconst"}, "person_id")
-        pairs = lookup(pairs, self.professions, {"profession": "name"}, "profession_id",
-                       broadcast_dim=fits_broadcast(self.batch.professions))
+        pairs = lookup(pairs, self.professions, {"profession": "name"}, "profession_id")
         return pairs.select(*CATALOGUE_SCHEMAS["person_profession"].fieldNames())
 
     @cached_property
     def person_content(self) -> DataFrame:
-        rows = lookup(self.batch.person_content, self.persons, {"nconst": "nconst"}, "person_id")
+        # A credit without a person id has nobody to link to.
+        rows = lookup(self.batch.person_content.where("nconst IS NOT NULL"), self.persons, {"nconst": "nconst"}, "person_id")
         rows = lookup(rows, self.contents, {"tconst": "tconst"}, "content_id")
-        rows = lookup(rows, self.professions, {"profession": "name"}, "profession_id", "person_profession_id",
-                      broadcast_dim=fits_broadcast(self.batch.professions))
+        rows = lookup(rows, self.professions, {"profession": "name"}, "profession_id", "person_profession_id")
         return rows.select(*CATALOGUE_SCHEMAS["person_content"].fieldNames())
 
     def table(self, name: str) -> DataFrame:

@@ -223,14 +223,17 @@ def jdbc_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 # --- the five questions --------------------------------------------------------------------
 
 def _snapshot_catalogue(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The snapshot catalogue the questions read: validated, and empty if validation fails.
+    """The snapshot catalogue the questions read: validated, and without links if validation fails.
+
+    The titles are there in either case, since ranking movies needs no validated catalogue.
 
     The questions join on ids but never show them, so they run on the natural-key
     tables with the natural keys standing in for ids (``keyed_by_natural_keys``); the
     answers equal those on the stored catalogue, and nothing is staged or numbered.
     """
     if load.feed_report(read_snapshot(spark, folder)).limit(1).count() > 0:
-        return {t: spark.createDataFrame([], s) for t, s in CATALOGUE_SCHEMAS.items()}
+        empty = {t: spark.createDataFrame([], s) for t, s in CATALOGUE_SCHEMAS.items()}
+        return empty | {"contents": keyed_by_natural_keys(_snapshot_batch(spark, folder))["contents"]}
     return keyed_by_natural_keys(_snapshot_batch(spark, folder))
 
 
@@ -259,8 +262,8 @@ def genres_by_votes(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_movies(spark: SparkSession, folder: str, min_votes: int = 50_000, limit: int = 250) -> DataFrame:
     """The ``limit`` best-rated movies with more than ``min_votes`` votes; unrated ones lead."""
-    t = _snapshot_catalogue(spark, folder)
-    return analytics.top_movies(t["contents"], min_votes, limit)
+    contents = keyed_by_natural_keys(_snapshot_batch(spark, folder))["contents"]
+    return analytics.top_movies(contents, min_votes, limit)
 
 
 def keyed_result_export(spark: SparkSession, folder: str) -> DataFrame:

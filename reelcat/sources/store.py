@@ -37,13 +37,15 @@ class CatalogueStore:
     def exists(self, name: str) -> bool:
         try:
             self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
         return True
 
     def create_empty(self, names: list[str] | None = None) -> None:
         """Create tables empty with their declared schemas, replacing any old ones."""
-        for name in names or CATALOGUE_TABLES:
+        for name in names or [*CATALOGUE_TABLES, BATCH_LOG, RECEIVED_LINES]:
             self.spark.createDataFrame([], _SCHEMAS[name]).write.mode("overwrite").parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:

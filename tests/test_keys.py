@@ -1,8 +1,9 @@
 """Dense ids in key order, whatever the partitioning of the input."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from reelcat.operators.keys import assign_ids, new_keys, number_rows
+from reelcat.operators.keys import assign_ids, lookup, new_keys, number_rows
 
 
 def test_ids_are_dense_and_follow_key_order(spark):
@@ -25,5 +26,11 @@ def test_new_keys_keeps_only_unstored_keys(spark):
     stored = spark.createDataFrame([("a",), ("b",)], "k string")
     batch = spark.createDataFrame([("b", 1), ("c", 2), ("c", 3)], "k string, v int")
     assert sorted(tuple(r) for r in new_keys(batch, stored, ["k"]).collect()) == [("c", 2), ("c", 3)]
-    assert sorted(tuple(r) for r in new_keys(batch, stored, ["k"], small_batch=False).collect()) == [
-        ("c", 2), ("c", 3)]
+
+
+def test_a_key_without_an_id_is_an_error(spark):
+    genres = spark.createDataFrame([(7, "Drama")], "genre_id long, name string")
+    pairs = spark.createDataFrame([("Drama",), ("Noir",)], "genre string")
+    assert lookup(pairs.limit(1), genres, {"genre": "name"}, "genre_id").collect() == [("Drama", 7)]
+    with pytest.raises(Exception, match="no genre_id is stored for genre = Noir"):
+        lookup(pairs, genres, {"genre": "name"}, "genre_id").collect()

@@ -117,3 +117,28 @@ def test_first_chunk_takes_lines_before_filtering(spark, scratch):
     folder = write_feed(spark, f"{scratch}/chunk_feed", golden_rows())
     counts = {r.table_name: r.row_count for r in q.first_chunk_load(spark, folder, lines=3).collect()}
     assert counts["contents"] == 1 and counts["persons"] == 2 and counts["person_content"] == 2
+
+
+def test_a_full_reload_lets_the_batches_apply_again(spark, scratch, loaded, small):
+    store, log = loaded
+    reloaded = CatalogueStore(spark, f"{scratch}/loads/reloaded")
+    few = read_updates(spark, small).where("batch_no <= 2")
+    load.incremental_load(spark, read_snapshot(spark, small), few, reloaded)
+    grown = reloaded.read("contents").count()
+    load.normalise_into(read_snapshot(spark, small), reloaded)
+    assert reloaded.read("contents").count() < grown
+    load.incremental_load(spark, read_snapshot(spark, small), few, reloaded)
+    assert reloaded.read("contents").count() == grown
+
+
+def test_a_batch_without_title_lines_is_logged(spark, scratch, small):
+    store = CatalogueStore(spark, f"{scratch}/loads/emptied")
+    lines = load.all_batches(read_snapshot(spark, small), read_updates(spark, small).where("batch_no = 1"))
+    log = load.apply_batches(store, lines.where("batch_no = 1").withColumn("tconst", F.lit("xx1")))
+    assert [tuple(r) for r in log.collect()] == [(1, True, *[0] * len(CATALOGUE_TABLES))]
+
+
+def test_movies_are_ranked_whatever_the_snapshot_breaks(spark, data_dir):
+    """The copy of the feed with NULLs breaks rules, which only matter to loads."""
+    assert q.top_movies(spark, f"{data_dir}/odd").count() == 8
+    assert q.keyed_result_export(spark, f"{data_dir}/odd").where("endpoint LIKE '%movies%'").count() > 0
