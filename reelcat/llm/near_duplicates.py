@@ -35,7 +35,7 @@ SIMILARITY_PERCENT = 80
 TREES = 8
 SKETCH = 64
 SMALL_NODE = 48
-BRANCHES, DEPTH = 3, 3
+BRANCHES, DEPTH = 2, 2
 ALIKE = 0.55  # share of equal sketch bytes; five deviations below a similarity of 0.8
 BLOCK_ROWS, BLOCK_SHINGLES = 512, 2_000_000
 LEADERS = 8
