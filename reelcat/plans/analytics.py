@@ -79,8 +79,12 @@ def top_directors(contents: DataFrame, persons: DataFrame, person_content: DataF
 def genres_by_title_count(content_genre: DataFrame, genres: DataFrame) -> DataFrame:
     """Every linked genre with its number of titles, most common first."""
     per_genre = content_genre.groupBy("genre_id").agg(F.count(F.lit(1)).alias("title_count"))
-    named = per_genre.join(genres.select("genre_id", F.col("name").alias("genre")), "genre_id")
-    out = ranked(named, [F.col("title_count").desc(), F.col("genre").asc()])
+    return ranked_genre_counts(per_genre.join(genres.select("genre_id", F.col("name").alias("genre")), "genre_id"))
+
+
+def ranked_genre_counts(per_genre: DataFrame) -> DataFrame:
+    """(genre, title_count) rows ranked, most common first."""
+    out = ranked(per_genre, [F.col("title_count").desc(), F.col("genre").asc()])
     return out.select("rank", "genre", "title_count")
 
 

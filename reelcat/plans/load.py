@@ -36,7 +36,7 @@ from reelcat.plans.normalise import (
     typed_persons,
 )
 from reelcat.schemas import CATALOGUE_SCHEMAS, CATALOGUE_TABLES, FEED_COLUMNS, ID_COLUMNS, WRITE_ORDER
-from reelcat.sources.store import BATCH_LOG, BATCH_LOG_SCHEMA, RECEIVED_LINES, CatalogueStore
+from reelcat.sources.store import BATCH_LOG, BATCH_LOG_SCHEMA, LATE_LINES, RECEIVED_LINES, CatalogueStore
 
 _RULE_TABLES = ["contents", "titles", "persons", "person_content", "genres", "professions"]
 
@@ -77,9 +77,9 @@ def normalise_into(feed: DataFrame, store: CatalogueStore, batch_no: int = 0) ->
     if batch_report(batch, batch_no).limit(1).count() > 0:
         return False
     catalogue = Catalogue(batch)
-    store.create_empty([BATCH_LOG, RECEIVED_LINES])  # later batches have to be applied to the new tables again
-    for name in WRITE_ORDER:
-        store.overwrite(name, catalogue.table(name))
+    # Later batches have to be applied to the new tables again.
+    cleared = {name: store.empty(name) for name in (BATCH_LOG, RECEIVED_LINES, LATE_LINES)}
+    store.replace({name: catalogue.table(name) for name in WRITE_ORDER} | cleared)
     return True
 
 
@@ -231,41 +231,38 @@ class RefreshedTables:
 
     def __init__(self, snapshot: DataFrame, updates: DataFrame):
         lines = clean_feed(all_batches(snapshot, updates))
-        self.batch = NaturalBatch.from_clean(lines, by=("batch_no",)).materialised(by=("batch_no",), sort=False)
-        report = constraint_report({t: getattr(self.batch, t) for t in _RULE_TABLES}, by=("batch_no",))
-        # One row per rejected batch reaches the driver.  The snapshot always counts; only delta batches can be rejected.
-        self.rejected = sorted(r[0] for r in report.where("batch_no > 0").select("batch_no").distinct().collect())
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.where(~F.col("batch_no").isin(self.rejected)) if self.rejected else df
+        # The snapshot always counts; only delta batches can be rejected.
+        report = line_constraint_report(lines.where("batch_no > 0"), by=("batch_no",))
+        rejected = sorted(r[0] for r in report.select("batch_no").distinct().collect())  # one row per rejected batch
+        accepted = lines.where(~F.col("batch_no").isin(rejected)) if rejected else lines
+        self.batch = NaturalBatch.from_clean(accepted, by=("batch_no",))  # only the table asked for is computed
 
     def contents(self) -> DataFrame:
-        rows = _first_batch(self._keep(typed_contents(self.batch.contents)), ["tconst"])
+        rows = _first_batch(typed_contents(self.batch.contents), ["tconst"])
         return assign_ids(rows, ["first_batch", "tconst"], "content_id").select(
             *CATALOGUE_SCHEMAS["contents"].fieldNames())
 
     def persons(self) -> DataFrame:
-        rows = _first_batch(self._keep(typed_persons(self.batch.persons)), ["nconst"])
+        rows = _first_batch(typed_persons(self.batch.persons), ["nconst"])
         return assign_ids(rows, ["first_batch", "nconst"], "person_id").select(
             *CATALOGUE_SCHEMAS["persons"].fieldNames())
 
     def titles(self) -> DataFrame:
-        rows = _first_batch(self._keep(self.batch.titles), TITLE_KEY)
+        rows = _first_batch(self.batch.titles, TITLE_KEY)
         return assign_ids(rows, ["first_batch", *TITLE_KEY], "title_id").select(
             "title_id", "tconst", "name", "type", "region", "language", "attributes", "is_original_title")
 
     def person_content(self) -> DataFrame:
-        rows = _first_batch(self._keep(self.batch.person_content), ["tconst", "nconst"])
+        rows = _first_batch(self.batch.person_content, ["tconst", "nconst"])
         return rows.select("tconst", "nconst", "profession", "person_job", "characters", "is_known_for")
 
     def content_genre(self) -> DataFrame:
-        return self._keep(self.batch.content_genre).select("tconst", "genre").distinct()
+        return self.batch.content_genre.select("tconst", "genre").distinct()
 
     def vocabularies(self) -> DataFrame:
-        genres = self._keep(self.batch.genres).select(F.lit("genre").alias("kind"), "name",
-                                                      F.lit(None).cast("string").alias("nconst"))
-        professions = self._keep(self.batch.professions).select(F.lit("profession").alias("kind"), "name",
-                                                                F.lit(None).cast("string").alias("nconst"))
-        links = self._keep(self.batch.person_profession).select(F.lit("person_profession").alias("kind"),
-                                                                F.col("profession").alias("name"), "nconst")
+        nobody = F.lit(None).cast("string").alias("nconst")
+        genres = self.batch.genres.select(F.lit("genre").alias("kind"), "name", nobody)
+        professions = self.batch.professions.select(F.lit("profession").alias("kind"), "name", nobody)
+        links = self.batch.person_profession.select(F.lit("person_profession").alias("kind"),
+                                                    F.col("profession").alias("name"), "nconst")
         return genres.unionByName(professions).unionByName(links).distinct()

@@ -2,12 +2,14 @@
 
 Every function here takes ``(spark, folder)`` where ``folder`` holds ``title_feed``,
 ``feed_updates`` and ``feed_csv_lines`` as Parquet, and returns a DataFrame.  Jobs that
-store tables write them to a fresh run folder under the session's warehouse.
+keep a catalogue or mart up to date work on the one that ``spark.reelcat.catalogue`` names;
+where it is unset, and for one-off tables, they write to a fresh folder in the warehouse.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcat.operators.keys import assign_ids
 from reelcat.operators.quality import foreign_key_orphans as count_orphans
@@ -22,7 +24,7 @@ from reelcat.plans.normalise import (
     typed_persons,
 )
 from reelcat.schemas import CATALOGUE_SCHEMAS, MART_TABLE
-from reelcat.session import new_run_folder
+from reelcat.session import catalogue_folder, new_run_folder
 from reelcat.sources import csv_feed, jdbc
 from reelcat.sources.feed import read_csv_lines, read_snapshot, read_updates
 from reelcat.sources.store import CatalogueStore
@@ -37,6 +39,10 @@ def _store(spark: SparkSession, job: str) -> CatalogueStore:
     return CatalogueStore(spark, new_run_folder(spark, job))
 
 
+def _catalogue(spark: SparkSession, job: str) -> CatalogueStore:
+    return CatalogueStore(spark, catalogue_folder(spark, job))
+
+
 # --- feed shapes -------------------------------------------------------------------------
 
 def clean_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +116,7 @@ def build_person_content(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalise_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole snapshot as one validated batch; (table_name, row_count) written."""
-    return load.normalise_feed(read_snapshot(spark, folder), _store(spark, "normalise_feed"))
+    return load.normalise_feed(read_snapshot(spark, folder), _catalogue(spark, "normalise_feed"))
 
 
 def first_chunk_load(spark: SparkSession, folder: str, lines: int = 100_000) -> DataFrame:
@@ -126,6 +132,12 @@ def table_create_scan(spark: SparkSession, folder: str) -> DataFrame:
     return runbooks.describe_tables(store)
 
 
+def csv_catalogue_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the CSV export's lines as one validated batch into the eight tables; (table_name, row_count) written."""
+    feed = csv_feed.feed_from_csv_lines(read_csv_lines(spark, folder))
+    return load.normalise_feed(feed, _store(spark, "csv_catalogue_load"))
+
+
 def constraint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rule violations per batch (0 is the snapshot) after each batch's own deduplication."""
     return load.report_all_batches(read_snapshot(spark, folder), read_updates(spark, folder))
@@ -133,17 +145,18 @@ def constraint_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the snapshot and every delta batch in order; one log row per batch."""
-    store = _store(spark, "incremental_load")
+    store = _catalogue(spark, "incremental_load")
     return load.incremental_load(spark, read_snapshot(spark, folder), read_updates(spark, folder), store)
 
 
 def stream_load(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the delta batches as a stream onto the snapshot catalogue; final row counts."""
-    store = _store(spark, "stream_load")
-    load.normalise_feed(read_snapshot(spark, folder), store)
+    store = _catalogue(spark, "stream_load")
+    if not store.exists("contents"):
+        load.normalise_into(read_snapshot(spark, folder), store)
     # The stream source lists a folder; the pattern picks the delta files out of it.
     source = f"{folder.rstrip('/')}/feed_updates*.parquet"
-    streaming.run_stream_load(spark, source, store, f"{store.root}/_stream_checkpoint")
+    streaming.run_stream_load(spark, source, store, store.stream_checkpoint())
     return store.row_counts()
 
 
@@ -191,7 +204,7 @@ def updated_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan counts per reference in the catalogue that the incremental load leaves."""
-    store = _store(spark, "foreign_key_orphans")
+    store = _catalogue(spark, "foreign_key_orphans")
     load.incremental_load(spark, read_snapshot(spark, folder), read_updates(spark, folder), store)
     return count_orphans(store.tables())
 
@@ -200,14 +213,14 @@ def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_votes_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Build the votes-per-genre mart over the raw snapshot, store it, and read it back."""
-    store = _store(spark, "genre_votes_mart")
+    store = _catalogue(spark, "genre_votes_mart")
     store.overwrite(MART_TABLE, mart.genre_votes(read_snapshot(spark, folder)))
     return store.read(MART_TABLE)
 
 
 def genre_votes_mart_all_files(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the mart over the snapshot and every delta file, store it, and read it back."""
-    store = _store(spark, "genre_votes_mart_all_files")
+    store = _catalogue(spark, "genre_votes_mart_all_files")
     feed = mart.all_files_feed(read_snapshot(spark, folder), read_updates(spark, folder))
     store.overwrite(MART_TABLE, mart.genre_votes(feed))
     return store.read(MART_TABLE)
@@ -215,7 +228,7 @@ def genre_votes_mart_all_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def jdbc_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """Write the mart to a database table, replacing it, and read it back from the database."""
-    url = jdbc.embedded_url("reelcat_mart")
+    url = jdbc.session_url(spark, "reelcat_mart")
     jdbc.write_table(mart.genre_votes(read_snapshot(spark, folder)), url, MART_TABLE)
     return jdbc.read_table(spark, url, MART_TABLE)
 
@@ -234,7 +247,10 @@ def _snapshot_catalogue(spark: SparkSession, folder: str) -> dict[str, DataFrame
     if load.feed_report(read_snapshot(spark, folder)).limit(1).count() > 0:
         empty = {t: spark.createDataFrame([], s) for t, s in CATALOGUE_SCHEMAS.items()}
         return empty | {"contents": keyed_by_natural_keys(_snapshot_batch(spark, folder))["contents"]}
-    return keyed_by_natural_keys(_snapshot_batch(spark, folder))
+    # Credits name their role, so the questions need no more of the vocabulary than the roles they ask for.
+    roles = [(r, r) for r in (*analytics.ACTING_ROLES, analytics.DIRECTOR_ROLE)]
+    professions = spark.createDataFrame(roles, "profession_id string, name string")
+    return keyed_by_natural_keys(_snapshot_batch(spark, folder)) | {"professions": professions}
 
 
 def worst_actors(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
@@ -251,8 +267,9 @@ def top_directors(spark: SparkSession, folder: str, limit: int = 10) -> DataFram
 
 def genres_by_title_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every linked genre with its number of titles, most common first."""
-    t = _snapshot_catalogue(spark, folder)
-    return analytics.genres_by_title_count(t["content_genre"], t["genres"])
+    links = _snapshot_catalogue(spark, folder)["content_genre"]  # holds genre names in place of ids
+    return analytics.ranked_genre_counts(links.groupBy(F.col("genre_id").cast("string").alias("genre")).agg(
+        F.count("*").alias("title_count")))
 
 
 def genres_by_votes(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,13 +295,13 @@ def keyed_result_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Load the catalogue from scratch, replace the mart, then answer and export the five questions."""
-    return runbooks.full_rebuild(read_snapshot(spark, folder), _store(spark, "full_rebuild"))
+    return runbooks.full_rebuild(read_snapshot(spark, folder), _catalogue(spark, "full_rebuild"))
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every delta batch, rebuild the mart over all files, then answer and export."""
     return runbooks.daily_refresh(spark, read_snapshot(spark, folder), read_updates(spark, folder),
-                                  _store(spark, "daily_refresh"))
+                                  _catalogue(spark, "daily_refresh"))
 
 
 def legacy_answers(spark: SparkSession, folder: str, lines: int = 100_000) -> DataFrame:

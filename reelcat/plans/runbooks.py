@@ -8,6 +8,8 @@ the mart covered the whole feed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,11 @@ def export_answers(tables: dict[str, DataFrame], mart_table: DataFrame, folder:
     return entries
 
 
+def answer_stored(store: CatalogueStore) -> DataFrame:
+    """Answer and export the five questions from the tables that ``store`` holds, without loading anything."""
+    return export_answers(store.tables(), store.read(MART_TABLE), f"{store.root}/answers/{uuid.uuid4().hex}")
+
+
 def _no_entries(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ENTRY_SCHEMA)
 
@@ -67,18 +74,18 @@ def full_rebuild(feed: DataFrame, store: CatalogueStore) -> DataFrame:
     if not load.normalise_into(feed, store):
         return _no_entries(feed.sparkSession)
     store.overwrite(MART_TABLE, mart.genre_votes(feed))
-    return export_answers(store.tables(), store.read(MART_TABLE), f"{store.root}/answers")
+    return answer_stored(store)
 
 
 def daily_refresh(spark: SparkSession, snapshot: DataFrame, updates: DataFrame, store: CatalogueStore) -> DataFrame:
     """Apply every pending delta batch, rebuild the mart over all files, answer and export."""
     load.incremental_load(spark, snapshot, updates, store)
     store.overwrite(MART_TABLE, mart.genre_votes(mart.all_files_feed(snapshot, updates)))
-    return export_answers(store.tables(), store.read(MART_TABLE), f"{store.root}/answers")
+    return answer_stored(store)
 
 
 def legacy_answers(feed: DataFrame, store: CatalogueStore, lines: int = 100_000) -> DataFrame:
     """The catalogue from the first ``lines`` lines, the mart from the whole feed, then the answers."""
     load.normalise_into(first_lines(feed, lines), store)
     store.overwrite(MART_TABLE, mart.genre_votes(feed))
-    return export_answers(store.tables(), store.read(MART_TABLE), f"{store.root}/answers")
+    return answer_stored(store)

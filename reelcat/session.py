@@ -30,6 +30,11 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def catalogue_folder(spark: SparkSession, job: str) -> str:
+    """The catalogue that ``spark.reelcat.catalogue`` names, or a fresh folder for ``job`` where it is unset."""
+    return spark.conf.get("spark.reelcat.catalogue", None) or new_run_folder(spark, job)
+
+
 def new_run_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
     """A fresh output folder for one run of ``job`` under ``root`` (the warehouse by default)."""
     base = (root or warehouse_root(spark)).rstrip("/")

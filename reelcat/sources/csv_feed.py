@@ -57,11 +57,16 @@ def read_feed_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> D
     return spark.read.options(header=True, inferSchema=True, **CSV_OPTIONS).csv(paths)
 
 
+def feed_from_csv_lines(lines: DataFrame) -> DataFrame:
+    """Non-header lines as raw feed lines, by position; ``line_id`` becomes the feed position."""
+    data = lines.where(F.col("line_no") > 1)
+    parsed = data.select(F.col("line_id").alias("src_pos"), F.from_csv("line", FEED_CSV_TEXT_DDL, CSV_OPTIONS).alias("r"))
+    return parsed.select("src_pos", "r.*")
+
+
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Parse non-header lines by position against the declared feed schema, keyed by ``line_id``."""
-    data = lines.where(F.col("line_no") > 1)
-    parsed = data.select("line_id", F.from_csv("line", FEED_CSV_TEXT_DDL, CSV_OPTIONS).alias("r"))
-    return type_feed_columns(parsed.select("line_id", "r.*"))
+    return type_feed_columns(feed_from_csv_lines(lines)).withColumnRenamed("src_pos", "line_id")
 
 
 # Inferred types, narrowest first, each with the test a value must pass to fit it.
@@ -74,17 +79,23 @@ _INFERRED = [
 
 
 def parse_csv_lines_inferred(lines: DataFrame, header_line: int = 1) -> DataFrame:
-    """Parse lines by the header's column names and infer each column's type from its values.
+    """Parse lines by the column names of their own file's header and infer each column's type from its values.
 
     A column gets the narrowest of int, bigint, double and boolean that every non-NULL
     value fits, else string.  The test is one aggregate over all lines, so inference
     covers every value, not a sample.
     """
-    header_text = lines.where(F.col("line_no") == header_line).select("line").limit(1).first()
-    names = _header_names(header_text[0]) if header_text else list(CSV_HEADER)
-    schema = ", ".join(f"`{n}` string" for n in names)
-    data = lines.where(F.col("line_no") != header_line)
-    text = data.select("line_id", F.from_csv("line", schema, CSV_OPTIONS).alias("r")).select("line_id", "r.*")
+    headers = lines.where(F.col("line_no") == header_line).groupBy("file_name").agg(F.min("line").alias("header"))
+    data = lines.where(F.col("line_no") != header_line).join(headers, "file_name", "left").withColumn(
+        "header", F.coalesce("header", F.lit(",".join(CSV_HEADER))))
+    layouts = [r[0] for r in headers.select("header").distinct().orderBy("header").collect()]  # a few column orders
+    text = None
+    for header in dict.fromkeys([*layouts, ",".join(CSV_HEADER)]):
+        schema = ", ".join(f"`{n}` string" for n in _header_names(header))
+        part = data.where(F.col("header") == header).select(
+            "line_id", F.from_csv("line", schema, CSV_OPTIONS).alias("r")).select("line_id", "r.*")
+        text = part if text is None else text.unionByName(part, allowMissingColumns=True)
+    names = text.columns[1:]
     checks = []
     for i, n in enumerate(names):
         c = F.col(f"`{n}`")

@@ -19,5 +19,5 @@ def answers_as_json(entries: DataFrame) -> DataFrame:
 
 
 def write_answers_json(entries: DataFrame, folder: str) -> None:
-    """Write one JSON document per endpoint under ``folder/endpoint=<name>/``."""
-    answers_as_json(entries).write.mode("overwrite").partitionBy("endpoint").text(folder)
+    """Write one JSON document per endpoint under ``folder/endpoint=<name>/``; ``folder`` must be new."""
+    answers_as_json(entries).write.partitionBy("endpoint").text(folder)

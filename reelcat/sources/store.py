@@ -1,12 +1,18 @@
 """The stored catalogue: eight Parquet tables, the mart and the batch log under one folder.
 
 Tables are created and scanned by name with their declared schemas.  Writes either
-replace a table or append new rows; the load jobs only ever append rows whose key is
+replace tables or append new rows; the load jobs only ever append rows whose key is
 new, so a stored row is never rewritten.
+
+A replaced table is written beside its old version, and one small file appended to the
+version table then makes the new versions current, all at once.  Old versions stay, so
+whoever reads one can finish.  One job at a time may write to a catalogue.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +21,18 @@ from pyspark.sql import types as T
 from reelcat.schemas import CATALOGUE_SCHEMAS, CATALOGUE_TABLES, MART_SCHEMA, MART_TABLE, UPDATES_TEXT_SCHEMA
 
 BATCH_LOG = "_applied_batches"
-RECEIVED_LINES = "_received_lines"  # delta lines received by the stream, not yet all applied
+RECEIVED_LINES = "_received_lines"  # delta lines received by the stream before their batch was applied
+LATE_LINES = "_late_lines"  # delta lines received after it
+VERSIONS = "_versions"
+VERSIONS_SCHEMA = "version long, table_name string, folder string"
+FIRST_VERSION = "first"
 BATCH_LOG_SCHEMA = T.StructType(
     [T.StructField("batch_no", T.IntegerType()), T.StructField("accepted", T.BooleanType())]
     + [T.StructField(f"new_{t}", T.LongType()) for t in CATALOGUE_TABLES])
 
 _SCHEMAS = {**CATALOGUE_SCHEMAS, MART_TABLE: MART_SCHEMA, BATCH_LOG: BATCH_LOG_SCHEMA,
-            RECEIVED_LINES: UPDATES_TEXT_SCHEMA}
+            RECEIVED_LINES: UPDATES_TEXT_SCHEMA, LATE_LINES: UPDATES_TEXT_SCHEMA}
+_PARTITIONED_BY = {RECEIVED_LINES: ["batch_no"], LATE_LINES: ["batch_no"]}
 
 
 class CatalogueStore:
@@ -30,9 +41,26 @@ class CatalogueStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._version, self._current = self._read_versions()
+
+    def _read_versions(self) -> tuple[int, dict[str, str]]:
+        """The newest version number and the current folder of each replaced table; one row a table is collected."""
+        try:
+            versions = self.spark.read.schema(VERSIONS_SCHEMA).parquet(f"{self.root}/{VERSIONS}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, {}
+        newest = versions.groupBy("table_name").agg(F.max(F.struct("version", "folder")).alias("v"))
+        rows = newest.select("table_name", "v.version", "v.folder").collect()
+        return max((r.version for r in rows), default=0), {r.table_name: r.folder for r in rows}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{name}/{self._current.get(name, FIRST_VERSION)}"
+
+    def stream_checkpoint(self) -> str:
+        """Where the stream remembers the files that it has put into the current received lines."""
+        return f"{self.root}/_stream_checkpoint/{self._current.get(RECEIVED_LINES, FIRST_VERSION)}"
 
     def exists(self, name: str) -> bool:
         try:
@@ -43,22 +71,40 @@ class CatalogueStore:
             return False
         return True
 
+    def empty(self, name: str) -> DataFrame:
+        return self.spark.createDataFrame([], _SCHEMAS[name])
+
     def create_empty(self, names: list[str] | None = None) -> None:
         """Create tables empty with their declared schemas, replacing any old ones."""
-        for name in names or [*CATALOGUE_TABLES, BATCH_LOG, RECEIVED_LINES]:
-            self.spark.createDataFrame([], _SCHEMAS[name]).write.mode("overwrite").parquet(self.path(name))
+        self.replace({n: self.empty(n) for n in names or [*CATALOGUE_TABLES, BATCH_LOG, RECEIVED_LINES, LATE_LINES]})
 
     def read(self, name: str) -> DataFrame:
         """Scan a stored table by name; a table never written reads as empty."""
         if not self.exists(name):
-            return self.spark.createDataFrame([], _SCHEMAS[name])
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+            return self.empty(name)
+        stored = self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+        return stored.select(*_SCHEMAS[name].fieldNames())
+
+    def _write(self, df: DataFrame, name: str, path: str) -> None:
+        writer = df.select(*_SCHEMAS[name].fieldNames()).write.mode("append")
+        writer.partitionBy(*_PARTITIONED_BY.get(name, [])).parquet(path)
+
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        """Replace all of ``tables`` or, after a stop, none of them."""
+        folder = uuid.uuid4().hex
+        for name, df in tables.items():
+            self._write(df, name, f"{self.root}/{name}/{folder}")
+        rows = [(self._version + 1, name, folder) for name in tables]
+        self.spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/{VERSIONS}")
+        self._version += 1
+        self._current |= dict.fromkeys(tables, folder)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        df.select(*_SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(self.path(name))
+        self.replace({name: df})
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.select(*_SCHEMAS[name].fieldNames()).write.mode("append").parquet(self.path(name))
+        self._write(df, name, self.path(name))
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in CATALOGUE_TABLES}
@@ -75,6 +121,10 @@ class CatalogueStore:
     def applied_batches(self) -> DataFrame:
         return self.read(BATCH_LOG)
 
+    def late_lines(self) -> DataFrame:
+        """(batch_no, late_lines): lines that came after their batch had been applied, and so weren't loaded."""
+        return self.read(LATE_LINES).groupBy("batch_no").agg(F.count("*").alias("late_lines"))
+
     def record_batches(self, rows: list[list]) -> None:
         """Append log rows (batch_no, accepted, new_<table>...) for batches just applied."""
         self.spark.createDataFrame(rows, BATCH_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(

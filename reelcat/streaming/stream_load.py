@@ -30,32 +30,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelcat.plans.load import apply_batches
 from reelcat.schemas import UPDATES_TEXT_SCHEMA
-from reelcat.sources.store import RECEIVED_LINES, CatalogueStore
+from reelcat.sources.store import LATE_LINES, RECEIVED_LINES, CatalogueStore
 
 ALLOWED_LATENESS = timedelta(days=4)
 
 
-def closed_batches(received: DataFrame, applied: set[int], allowed_lateness: timedelta | None) -> list[int]:
-    """Batches that may be applied now, in order: a prefix of the unapplied batches whose
-    first arrival is at least ``allowed_lateness`` before the latest arrival seen.
+def closed_batches(received: DataFrame, allowed_lateness: timedelta | None) -> list[int]:
+    """Batches that may be applied now, in order: a prefix of the batches in ``received`` whose
+    first arrival is at least ``allowed_lateness`` before the latest arrival among them.
     ``None`` closes every received batch.  One row per batch reaches the driver."""
     per_batch = received.groupBy("batch_no").agg(F.min("arrived_at").alias("first_arrival"))
     latest = received.agg(F.max("arrived_at")).first()[0]
     out = []
     for batch_no, first_arrival in sorted(per_batch.collect()):
-        if batch_no in applied:
-            continue
         if allowed_lateness is not None and (latest is None or first_arrival + allowed_lateness > latest):
             break
         out.append(batch_no)
     return out
 
 
+def _applied(store: CatalogueStore) -> list[int]:
+    return [r[0] for r in store.applied_batches().select("batch_no").collect()]
+
+
 def apply_closed_batches(store: CatalogueStore, allowed_lateness: timedelta | None = ALLOWED_LATENESS) -> list[int]:
     """Apply the received batches that are closed; returns their numbers."""
-    received = store.read(RECEIVED_LINES)
-    applied = {r[0] for r in store.applied_batches().select("batch_no").collect()}
-    ready = closed_batches(received, applied, allowed_lateness)
+    applied = _applied(store)
+    received = store.read(RECEIVED_LINES).where(~F.col("batch_no").isin(applied))  # reads only open batches' folders
+    ready = closed_batches(received, allowed_lateness)
     if ready:
         apply_batches(store, received.where(F.col("batch_no").isin(ready)))
     return ready
@@ -63,8 +65,18 @@ def apply_closed_batches(store: CatalogueStore, allowed_lateness: timedelta | No
 
 def receive_micro_batch(store: CatalogueStore, lines: DataFrame,
                         allowed_lateness: timedelta | None = ALLOWED_LATENESS) -> None:
-    """Record a micro-batch's lines, then apply every batch that is now closed."""
-    store.append(RECEIVED_LINES, lines)
+    """Record a micro-batch's lines, then apply every batch that is now closed.
+
+    Lines of a batch that was applied before are kept apart and counted (``store.late_lines``).
+    """
+    is_late = F.coalesce(F.col("batch_no").isin(_applied(store)), F.lit(False))
+    store.append(RECEIVED_LINES, lines.where(~is_late))
+    late = lines.where(is_late)
+    batches = [r[0] for r in late.select("batch_no").distinct().collect()]
+    if batches:
+        # A micro-batch replayed after a crash brings lines that aren't late but known.
+        known = store.read(RECEIVED_LINES).unionByName(store.read(LATE_LINES)).where(F.col("batch_no").isin(batches))
+        store.append(LATE_LINES, late.join(known.select("batch_no", "src_pos"), ["batch_no", "src_pos"], "left_anti"))
     apply_closed_batches(store, allowed_lateness)
 
 
