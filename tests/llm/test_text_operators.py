@@ -220,6 +220,37 @@ def test_attention_scores_of_odd_rows(odd, tokenizer_dir):
     assert attention_scoring.score_texts(docs, F.lit(False), path).count() == len(ODD)
 
 
+def test_attention_model_is_a_distribution(monkeypatch):
+    """Probabilities of all subwords add up to 1, and gradients hold, when the output layer has groups."""
+    monkeypatch.setattr(attention_scoring, "HEAD", 2)
+    model = attention_scoring.AttentionModel(7)
+    model.expect(np.arange(7, 0, -1))
+    model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
+    inputs = np.tile(np.random.default_rng(2).integers(0, 7, 64), (7, 1))
+    targets = np.repeat(np.arange(7)[:, None], 32, 1)
+    assert np.exp(model.log_probability(inputs, targets)).sum(0) == pytest.approx(np.ones(32))
+    for name, g in model.gradients(inputs, targets).items():
+        at = np.unravel_index(np.abs(g).argmax(), g.shape)
+        before = model.log_probability(inputs, targets).mean()
+        model.p[name][at] += 1e-5
+        assert (before - model.log_probability(inputs, targets).mean()) / 1e-5 == pytest.approx(g[at], rel=1e-3)
+        model.p[name][at] -= 1e-5
+
+
+def test_attention_sees_whole_words(spark, tokenizer_dir):
+    """New words that begin alike get scores of their own, in any script."""
+    texts = [prose(i) + " école église привет" for i in range(20)] + ["stonebridge", "stoqxzvkj", "école2", "église2", "привет2", "мир2"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    rows = {r.text_id: r.score for r in attention_scoring.score_texts(
+        docs.withColumn("text_id", F.col("doc_id")), F.col("doc_id") < 20, path).collect()}
+    assert len({round(rows[i], 6) for i in range(20, 26)}) == 6
+    library = Tokenizer.from_file(path)
+    for row in attention_scoring.encode_words(docs, path).collect():
+        ids = np.frombuffer(row.ids, "<u4") & 0x7FFFFFFF
+        assert ids[:-1].tolist() == library.encode(texts[row.doc_id], add_special_tokens=False).ids
+
+
 def test_pipeline_keeps_columns_and_clean_texts(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
