@@ -251,6 +251,20 @@ def test_attention_sees_whole_words(spark, tokenizer_dir):
         assert ids[:-1].tolist() == library.encode(texts[row.doc_id], add_special_tokens=False).ids
 
 
+def test_attention_learns_from_every_text(odd, tokenizer_dir):
+    """Long texts too, which no sample holds."""
+    encoded = attention_scoring.encode_words(odd.select("doc_id", "text"), f"{tokenizer_dir}/word_bpe_49k.json")
+    texts = [np.frombuffer(r.ids, "<u4") for r in encoded.collect()]
+    ids = np.concatenate(texts)
+    known, counts = np.unique((ids & 0x7FFFFFFF).astype(np.int64), return_counts=True)
+    units = attention_scoring.Units(known, counts, int(known.max()) + 2)
+    model = attention_scoring.first_weights([], units)
+    windows = units.windows(max(texts, key=len), np.array([0, max(map(len, texts))]))[:2]
+    before = model.log_probability(*windows).sum()
+    assert attention_scoring.train_attention(encoded, model, units) == len(ids)
+    assert model.log_probability(*windows).sum() > before
+
+
 def test_pipeline_keeps_columns_and_clean_texts(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
