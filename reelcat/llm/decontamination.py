@@ -7,8 +7,8 @@ Benchmarks larger than ``max_words`` are scanned in several passes, each with a
 bounded size, and the spans found are merged.
 
 Results for unusual rows: a missing or empty text has no words and no hits; a missing or
-wordless item is never found; repeated items are all reported; an empty benchmark finds
-nothing.  Other columns are kept and may have any name except those of the results.
+wordless item is never found; repeated items are all reported; the words of an item without
+an id count as hits, but add nothing to the ids found; an empty benchmark finds nothing.  Other columns are kept and may have any name except those of the results.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ FIELDS = [T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongT
 class WindowSet:
     """Hashes of benchmark windows by length, with the words and items behind each."""
 
-    def __init__(self, items: Iterable[tuple[int, str]], width: int):
+    def __init__(self, items: Iterable[tuple[int | None, str]], width: int):
         found: dict[int, dict[int, dict[bytes, set[int]]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
         ids, texts = zip(*items, strict=True) if items else ((), ())
         for block in text_blocks(pa.array(texts, pa.string())):
@@ -58,7 +58,7 @@ class WindowSet:
             self.may_hold[size] = np.zeros(1 << 16, bool)
             self.may_hold[size][hashes & np.uint64(0xFFFF)] = True
 
-    def spans(self, words: Words) -> list[tuple[int, int, int, int]]:
+    def spans(self, words: Words) -> list[tuple[int, int, int, int | None]]:
         """(text, first word, words, item) of every window found."""
         out = []
         word_hashes = hash_words(words) if self.by_size else None
@@ -86,7 +86,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
                   text: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit`` (words inside any benchmark window) and ``item_ids`` found."""
     session = docs.sparkSession
-    items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text")
+    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
     sizes = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = sizes // (2 * max_words) + 1  # a word and its separator take two characters at least
     spans_column = "_benchmark_spans"
@@ -110,7 +110,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
                 for i, first, size, item in windows.value.spans(words):
                     at = int(words.bounds[i]) + first
                     hit[at:at + size] = 1
-                    items_of[i].add(item)
+                    if item is not None:
+                        items_of[i].add(item)
                 total = np.concatenate([[0], np.cumsum(hit)])
                 n_words.append(np.diff(words.bounds))
                 n_hit.append(total[words.bounds[1:]] - total[words.bounds[:-1]])
@@ -128,7 +129,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
                 [np.diff(split_words(b, ALPHANUMERIC).bounds) for b in text_blocks(texts)]), pa.int64())], text)
             .withColumn("_all", F.flatten(F.array(*found)))
             .withColumns({"n_hit": F.size(covered).cast("long"),
-                          "item_ids": F.array_sort(F.array_distinct(F.transform("_all", lambda s: s.item_id)))})
+                          "item_ids": F.array_sort(F.array_distinct(F.array_compact(F.transform("_all", lambda s: s.item_id))))})
             .drop("_all", *found))
 
 

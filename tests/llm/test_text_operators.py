@@ -74,6 +74,15 @@ def test_benchmark_passages_are_found_and_removed(spark, odd):
     assert decontamination.remove_contaminated(odd, benchmark.limit(0)).count() == len(ODD)
 
 
+def test_benchmark_items_without_an_id_count(spark, odd):
+    items = [(None, " ".join(prose(1).split()[20:32])), (2, "only a few")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for size in (decontamination.MAX_WORDS, 10):  # one pass, then several
+        rows = decontamination.find_passages(odd, benchmark, max_words=size).where("n_hit > 0").collect()
+        assert {(r.doc_id, r.n_hit, tuple(r.item_ids)) for r in rows} == {(1, 12, ()), (2, 12, ()), (None, 3, (2,))}
+    assert decontamination.remove_contaminated(odd, benchmark).count() == len(ODD) - 4
+
+
 def shingles(text: str | None, width: int) -> frozenset:
     words = re.findall("[^\x20\x09-\x0D]+", (text or "").lower())
     n = min(width, len(words))
