@@ -5,7 +5,8 @@
 2. Every tree puts a set into the node of its chosen token.  Small nodes are compared
    exhaustively by their sketches; large ones branch on further tokens that the node chooses,
    and what still shares them all after the last branching is taken as alike.  Independent
-   trees repeat this: a pair at similarity 0.8 misses all eight with a chance of 0.2^8.
+   trees repeat this: a pair at similarity 0.8 misses all nine with a chance of 0.2^9 (5e-7)
+   if its nodes are small, and of 3e-6 if all of them are large.
 3. The links found so far only gather candidates.  Within each gathered cluster the full sets
    are compared until every member's links are settled, so no link is taken on trust.  Members
    of a large cluster are spread over blocks.  Each block also gets the cluster's leaders;
@@ -32,7 +33,7 @@ from reelcat.operators.keys import materialise
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-TREES = 8
+TREES = 9
 SKETCH = 64
 SMALL_NODE = 48
 BRANCHES, DEPTH = 2, 2

@@ -112,6 +112,14 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == expected
 
 
+def test_few_pairs_miss_every_tree():
+    """The chance at similarity 0.8 when all nodes are large and branch to the last level."""
+    met = 1.0
+    for _ in range(near_duplicates.DEPTH):
+        met = 1 - (1 - 0.8 * met) ** near_duplicates.BRANCHES
+    assert (1 - 0.8 * met) ** near_duplicates.TREES < 3.4e-6
+
+
 def test_one_of_each_group_stays(odd):
     left = near_duplicates.drop_near_duplicates(odd)
     assert left.columns == odd.columns
