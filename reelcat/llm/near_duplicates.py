@@ -264,7 +264,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates; wordless texts stay, once per id."""
+    """``docs`` with one document of each group of near duplicates; rows with wordless texts all stay."""
     names = docs.columns
     plain = docs.toDF(*[f"c{i}" for i in range(len(names))])
     doc_id, text = f"c{names.index('doc_id')}", f"c{names.index('text')}"
@@ -274,8 +274,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
         F.col("k.doc_id").alias("kept_id"), F.col("k.set_key").alias("kept_key"))
     keyed = shingle_keys(plain, width, text)
     same = (keyed.set_key == kept.kept_key) & keyed[doc_id].eqNullSafe(kept.kept_id)
-    one = keyed.join(kept, same, "left").where("set_key IS NULL OR kept_key IS NOT NULL")
-    return one.dropDuplicates(["set_key", doc_id]).select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(names)])
+    one = keyed.join(kept, same).dropDuplicates(["set_key", doc_id]).select(*plain.columns)
+    wordless = plain.where(~F.coalesce(F.col(text).rlike(r"[^\x09-\x0D\x20]"), F.lit(False)))
+    return one.unionByName(wordless).select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(names)])
 
 
 def duplicate_groups(spark, folder: str) -> DataFrame:

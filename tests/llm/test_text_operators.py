@@ -127,6 +127,12 @@ def test_one_of_each_group_stays(odd):
     assert near_duplicates.drop_near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_wordless_rows_all_stay(spark):
+    rows = [(None, None, "a"), (None, "", "b"), (None, " \n", "c"), (4, "", "d"), (4, "", "e"), (5, "é", "f"), (6, "é", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r.source for r in near_duplicates.drop_near_duplicates(docs).collect()) == list("abcdef")
+
+
 def test_lexicon_sees_through_disguises():
     bad = [f"{prose(i)} you gloober {prose(i + 500)}" for i in range(40)]
     lexicon = toxicity.learn_lexicon(bad + [prose(i) for i in range(1000, 1200)], [1] * 40 + [0] * 200, ("gloober fish",))
