@@ -1,8 +1,10 @@
 """Each operator against plain Python on small rows, odd ones included. All texts are made up for the tests."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +25,7 @@ from reelcat.llm import (
     toxicity,
     web_archive,
 )
+from reelcat.llm.text_arrays import join_texts
 
 WORDS = "river stone light paper garden window silver morning letter bridge copper winter".split()
 
@@ -234,13 +237,29 @@ def test_attention_gradients():
         model.p[name][at] = start
 
 
-def test_attention_scores_of_odd_rows(odd, tokenizer_dir):
-    docs = odd.select("doc_id", "text")
-    path = f"{tokenizer_dir}/word_bpe_49k.json"
-    rows = {r.doc_id: r for r in attention_scoring.score_texts(docs, F.col("doc_id") != 8, path).collect()}
-    assert rows[3].n_tokens == rows[5].n_tokens == 1 and rows[1].n_known == 61
-    assert all(r.score < 0 and r.base_score < 0 for r in rows.values())
-    assert attention_scoring.score_texts(docs, F.lit(False), path).count() == len(ODD)
+@pytest.fixture(scope="module")
+def ranks(tokenizer_dir):
+    return f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken"
+
+
+def test_word_counts_behind_attention_scores(spark, ranks):
+    """Token counts and base scores against plain Python; words that differ in one accented capital are two words."""
+    texts = [t for _, t in ODD] + ["für fÜr FüR", "Für", prose(2) + "\u00a0 \u00a0x"]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, row string").repartition(3)
+    tokens = [[re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall("[^\x20\x09-\x0D]+", t or "")] + [None] for t in texts]
+    for frequent in (attention_scoring.FREQUENT, 10):  # with and without joined counts
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(attention_scoring, "FREQUENT", frequent)
+            rows = attention_scoring.score_texts(docs, F.col("doc_id") % 3 != 1, ranks).collect()
+        counts = Counter(t for i, own in enumerate(tokens) if i % 3 != 1 for t in own)
+        assert len(rows) == len(texts)
+        for row in rows:
+            own = tokens[row.doc_id]
+            assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(counts[t] > 0 for t in own), counts.total())
+            assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (counts.total() + len(counts) + 1)) for t in own))
+            assert row.score < 0
+    assert attention_scoring.score_texts(docs, F.lit(False), ranks).count() == len(texts)
+    assert attention_scoring.score_texts(docs.limit(0), F.lit(True), ranks).count() == 0
 
 
 def test_attention_model_is_a_distribution(monkeypatch):
@@ -260,32 +279,50 @@ def test_attention_model_is_a_distribution(monkeypatch):
         model.p[name][at] -= 1e-5
 
 
-def test_attention_sees_whole_words(spark, tokenizer_dir):
+def test_attention_sees_whole_words(spark, ranks):
     """New words that begin alike get scores of their own, in any script."""
     texts = [prose(i) + " école église привет" for i in range(20)] + ["stonebridge", "stoqxzvkj", "école2", "église2", "привет2", "мир2"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    path = f"{tokenizer_dir}/word_bpe_49k.json"
-    rows = {r.text_id: r.score for r in attention_scoring.score_texts(
-        docs.withColumn("text_id", F.col("doc_id")), F.col("doc_id") < 20, path).collect()}
+    rows = {r.doc_id: r.score for r in attention_scoring.score_texts(docs, F.col("doc_id") < 20, ranks).collect()}
     assert len({round(rows[i], 6) for i in range(20, 26)}) == 6
-    library = Tokenizer.from_file(path)
-    for row in attention_scoring.encode_words(docs, path).collect():
-        ids = np.frombuffer(row.ids, "<u4") & 0x7FFFFFFF
-        assert ids[:-1].tolist() == library.encode(texts[row.doc_id], add_special_tokens=False).ids
-
-
-def test_attention_learns_from_every_text(odd, tokenizer_dir):
-    """Long texts too, which no sample holds."""
-    encoded = attention_scoring.encode_words(odd.select("doc_id", "text"), f"{tokenizer_dir}/word_bpe_49k.json")
-    texts = [np.frombuffer(r.ids, "<u4") for r in encoded.collect()]
-    ids = np.concatenate(texts)
-    known, counts = np.unique((ids & 0x7FFFFFFF).astype(np.int64), return_counts=True)
-    units = attention_scoring.Units(known, counts, int(known.max()) + 2)
-    model = attention_scoring.first_weights([], units)
-    windows = units.windows(max(texts, key=len), np.array([0, max(map(len, texts))]))[:2]
-    before = model.log_probability(*windows).sum()
-    assert attention_scoring.train_attention(encoded, model, units) == len(ids)
-    assert model.log_probability(*windows).sum() > before
+
+
+def test_subwords_add_up_to_their_words(ranks):
+    with open(ranks, "rb") as f:
+        splitter = attention_scoring.SubwordSplitter(f.read())
+    texts = ["Stone  für\u00a0 \u00a0x中文!? stone", "", " 12345678 <|endoftext|>"]
+    words, hashes = attention_scoring.words_of(join_texts([t.encode() for t in texts]))
+    ids, starts, bounds = splitter.split(words, hashes)
+    assert len(starts) == len(hashes) + 3 and bounds[-1] == len(ids)
+    spelled = [splitter.encoding.decode([i for i in ids[a:b].tolist() if i < splitter.end]) for a, b in pairwise([*bounds])]
+    assert spelled[1:] == ["", " 12345678 <|endoftext|>"]
+    assert sorted(spelled[0].split()) == sorted("stone für\u00a0 \u00a0x中文!? stone".split())
+
+
+def test_attention_learns_from_every_text(spark, ranks, monkeypatch):
+    """Long texts too, which no sample holds; the weights don't depend on how rows are dealt to tasks."""
+    monkeypatch.setattr(attention_scoring, "PART_SUBWORDS", 2_000)
+    monkeypatch.setattr(attention_scoring, "MERGED", 2)
+    with open(ranks, "rb") as f:
+        content = f.read()
+    texts = [prose(i, 20_000 if i == 3 else 100) for i in range(30)]
+    words, hashes = attention_scoring.words_of(join_texts([t.encode() for t in texts]))
+    splitter = attention_scoring.SubwordSplitter(content)
+    ids, _, bounds = splitter.split(words, hashes)
+    units = attention_scoring.Units(ids, splitter.size)
+    windows = units.windows(ids, bounds)[:2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    models = []
+    for tasks in (1, 5):
+        model = attention_scoring.first_weights(ids[:0], bounds[:1], units)
+        before = model.log_probability(*windows).sum()
+        seen = attention_scoring.train_attention(docs.repartition(tasks), spark.sparkContext.broadcast(content), model, units)
+        assert len(ids) / 9 < seen < len(ids) / 4
+        assert model.log_probability(*windows).sum() > before
+        models.append(model)
+    assert all(np.allclose(models[0].p[k], models[1].p[k]) for k in models[0].p)
+    places = attention_scoring._stretches(docs, spark.sparkContext.broadcast(content)).count()
+    assert places >= len(texts)
 
 
 def test_pipeline_keeps_columns_and_clean_texts(spark, data_dir):
