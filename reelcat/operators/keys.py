@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,7 +76,7 @@ def max_id(df: DataFrame, id_col: str) -> int:
 
 
 def lookup(rows: DataFrame, dim: DataFrame, on: dict[str, str], id_col: str, id_alias: str | None = None) -> DataFrame:
-    """Replace natural keys with the dimension's id; a row whose key the dimension lacks is an error.
+    """Replace natural keys with the dimension's id; a key that the dimension lacks is an error, a NULL key has no id.
 
     ``on`` maps a column of ``rows`` to the dimension column it matches.  Adaptive execution
     picks the join from the sizes it measures.
@@ -84,8 +85,9 @@ def lookup(rows: DataFrame, dim: DataFrame, on: dict[str, str], id_col: str, id_
     right = dim.select(*[F.col(d).alias(f"_k_{r}") for r, d in on.items()], F.col(id_col).alias("_id"))
     cond = [rows[r] == right[f"_k_{r}"] for r in on]
     key = F.concat_ws(", ", *[F.coalesce(F.col(r).cast("string"), F.lit("NULL")) for r in on])
+    has_key = reduce(Column.__and__, [F.col(r).isNotNull() for r in on])
     missing = F.raise_error(F.concat(F.lit(f"no {alias} is stored for {', '.join(on)} = "), key)).cast("long")
-    return rows.join(right, cond, "left").withColumn(alias, F.coalesce("_id", missing)).drop("_id", *[f"_k_{r}" for r in on])
+    return rows.join(right, cond, "left").withColumn(alias, F.coalesce("_id", F.when(has_key, missing))).drop("_id", *[f"_k_{r}" for r in on])
 
 
 def new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

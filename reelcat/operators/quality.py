@@ -8,13 +8,13 @@ deduplicated tables, and all batches can be validated in the same pass by groupi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcat.functions import is_number, is_whole_number
-from reelcat.schemas import CAST_RULES, MAX_LENGTH_RULES, NOT_NULL_RULES, REFERENCES
+from reelcat.functions import is_number, is_whole_number, none_key, split_list
+from reelcat.schemas import CAST_RULES, MAX_LENGTH_RULES, NATURAL_KEYS, NOT_NULL_RULES, REFERENCES
 
 # Natural-key column behind each stored column that a rule checks, where the names differ.
 _SOURCE_COLUMN = {("person_content", "person_profession_id"): "profession"}
@@ -22,9 +22,10 @@ _SOURCE_COLUMN = {("person_content", "person_profession_id"): "profession"}
 REPORT_SCHEMA = "batch_no int, rule string, violations bigint"
 
 
-def _rules_for(table: str) -> list[tuple[str, Column]]:
+def _rules_for(table: str, column: Callable[[str], Column] = F.col) -> list[tuple[str, Column]]:
+    """Each rule's name and the condition that breaks it; ``column`` finds a stored column's value."""
     def col(c: str) -> Column:
-        return F.col(_SOURCE_COLUMN.get((table, c), c))
+        return column(_SOURCE_COLUMN.get((table, c), c))
 
     rules: list[tuple[str, Column]] = []
     for t, c in NOT_NULL_RULES:
@@ -128,6 +129,66 @@ def line_constraint_report(clean: DataFrame, by: Sequence[str] = ("batch_no",))
     return report.where(F.col("violations") > 0)
 
 
+def _breaks(table: str, rule: int) -> Callable[[Column], Column]:
+    """A test of whether a single value breaks a table's rule."""
+    return lambda value: F.coalesce(_rules_for(table, lambda _: value)[rule][1], F.lit(False))
+
+
+def line_faults() -> Column:
+    """The names, in order, of all rules that a clean feed line breaks when it stands alone."""
+    broken: list[tuple[str, Column]] = []
+    for table, (_, _, columns) in _line_tables().items():
+        applies = F.col("nconst").isNotNull() if table == "persons" else F.lit(True)
+        broken += [(name, applies & rule) for name, rule in _rules_for(table, lambda c, columns=columns: F.col(columns[c]))]
+    lists = {"genres": split_list("genres"),
+             "professions": F.concat(F.coalesce(split_list("primary_professions"), F.array()), F.array("category"))}
+    for table, items in lists.items():
+        for i, (name, _) in enumerate(_rules_for(table)):
+            broken.append((name, F.exists(items, _breaks(table, i))))
+    return F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in sorted(broken, key=lambda b: b[0])]))
+
+
+def natural_keys(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The stored tables' rows with natural keys in place of ids, for the columns that make up a key.
+
+    A link whose parent is missing has no natural key; ``foreign_key_orphans`` counts those.
+    """
+    def keyed(rows: DataFrame, id_col: str, parent: str, parent_id: str, key: str, alias: str) -> DataFrame:
+        # A parent stored twice under one id must not double its children.
+        names = tables[parent].groupBy(F.col(parent_id).alias(id_col)).agg(F.min(key).alias(alias))
+        return rows.join(names, id_col)
+
+    def title(rows: DataFrame) -> DataFrame:
+        return keyed(rows, "content_id", "contents", "content_id", "tconst", "tconst")
+
+    def person(rows: DataFrame) -> DataFrame:
+        return keyed(rows, "person_id", "persons", "person_id", "nconst", "nconst")
+
+    return tables | {
+        "titles": title(tables["titles"]),
+        "content_genre": keyed(title(tables["content_genre"]), "genre_id", "genres", "genre_id", "name", "genre"),
+        "person_profession": keyed(person(tables["person_profession"]), "profession_id", "professions", "profession_id",
+                                   "name", "profession"),
+        "person_content": person(title(tables["person_content"])),
+    }
+
+
+def duplicate_keys(keyed: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, key_values, copies): every natural key that more than one row of its table holds.
+
+    ``keyed`` maps each table to rows that carry its key, as ``natural_keys`` gives them.  In a title's
+    type, region and language NULL equals the text ``None``; any other missing part means no key.
+    """
+    out = None
+    for table, parts in NATURAL_KEYS.items():
+        key = [none_key(c) if table == "titles" and c in ("type", "region", "language") else F.col(c) for c in parts]
+        rows = keyed[table].select(*[k.alias(c) for k, c in zip(key, parts, strict=True)]).dropna()
+        found = rows.groupBy(*parts).agg(F.count("*").alias("copies")).where("copies > 1").select(
+            F.lit(table).alias("table_name"), F.array(*parts).alias("key_values"), "copies")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
 def foreign_key_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose id matches no parent row, counted per reference; NULL ids are orphans."""
     parts = []

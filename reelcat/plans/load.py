@@ -18,6 +18,7 @@ which is what the read-only ``updated_*`` questions use.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelcat.functions import none_key
 from reelcat.operators.keys import assign_ids, lookup, materialise, max_id, new_keys
-from reelcat.operators.quality import constraint_report, line_constraint_report
+from reelcat.operators.quality import constraint_report, line_constraint_report, line_faults
 from reelcat.plans.normalise import (
     TITLE_KEY,
     Catalogue,
@@ -35,8 +36,10 @@ from reelcat.plans.normalise import (
     typed_contents,
     typed_persons,
 )
-from reelcat.schemas import CATALOGUE_SCHEMAS, CATALOGUE_TABLES, FEED_COLUMNS, ID_COLUMNS, WRITE_ORDER
-from reelcat.sources.store import BATCH_LOG, BATCH_LOG_SCHEMA, LATE_LINES, RECEIVED_LINES, CatalogueStore
+from reelcat.schemas import CATALOGUE_SCHEMAS, CATALOGUE_TABLES, FEED_COLUMNS, ID_COLUMNS, REFERENCES, WRITE_ORDER
+from reelcat.sources.store import BATCH_LOG_SCHEMA, LOADED_LINES, PLANNED_GAINS, QUARANTINE, CatalogueStore
+
+log = logging.getLogger(__name__)
 
 _RULE_TABLES = ["contents", "titles", "persons", "person_content", "genres", "professions"]
 
@@ -78,8 +81,7 @@ def normalise_into(feed: DataFrame, store: CatalogueStore, batch_no: int = 0) ->
         return False
     catalogue = Catalogue(batch)
     # Later batches have to be applied to the new tables again.
-    cleared = {name: store.empty(name) for name in (BATCH_LOG, RECEIVED_LINES, LATE_LINES)}
-    store.replace({name: catalogue.table(name) for name in WRITE_ORDER} | cleared)
+    store.replace({name: catalogue.table(name) for name in WRITE_ORDER} | store.forget_batches())
     return True
 
 
@@ -125,7 +127,8 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
     accepted batch holding it and appended once, with ids continuing from the stored
     maximum in (batch, key) order: exactly the tables and ids that applying the accepted
     batches one after another gives.  Parents are appended before children and the log
-    is written last, so a stop at any point is completed by a rerun.
+    is written last, so a stop at any point is completed by a rerun.  What each batch adds to a
+    table is noted before it is added, so a rerun logs the same numbers.
 
     Returns the log rows written now: (batch_no, accepted, new_<table>...).
     """
@@ -143,6 +146,15 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
     rejected = sorted(r[0] for r in report.select("batch_no").distinct().collect())
     accepted = sorted(set(present) - set(rejected))
     gained: dict[str, dict[int, int]] = {t: {} for t in CATALOGUE_TABLES}
+    planned = {(r.table_name, r.batch_no): r.new_rows
+               for r in store.read(PLANNED_GAINS).where(F.col("batch_no").isin(accepted)).distinct().collect()}
+
+    def note_gains(name: str, fresh: DataFrame) -> None:
+        counts = _gained(fresh)
+        gained[name] = {b: planned.get((name, b), counts.get(b, 0)) for b in accepted}
+        new = [(name, b, n) for b, n in gained[name].items() if (name, b) not in planned]
+        if new:
+            store.append(PLANNED_GAINS, spark.createDataFrame(new, "table_name string, batch_no int, new_rows long").coalesce(1))
 
     def keep(df: DataFrame) -> DataFrame:
         return df.where(F.col("batch_no").isin(accepted))
@@ -152,12 +164,12 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
         fresh = materialise(new_keys(_first_batch(keep(rows), keys), stored, keys))
         id_col = ID_COLUMNS[name]
         with_ids = assign_ids(fresh, ["first_batch", *keys], id_col, max_id(stored, id_col) + 1)
-        gained[name] = _gained(fresh)
+        note_gains(name, fresh)
         store.append(name, with_ids)
 
     def add_links(name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         fresh = materialise(new_keys(rows, store.read(name), keys))
-        gained[name] = _gained(fresh)
+        note_gains(name, fresh)
         store.append(name, fresh)
 
     if accepted:
@@ -172,7 +184,7 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
         stored_titles = _with_title_key(store.read("titles"))
         title_key = ["content_id", "name", "type_key", "region_key", "language_key"]
         fresh_titles = materialise(new_keys(titles, stored_titles, title_key))
-        gained["titles"] = _gained(fresh_titles)
+        note_gains("titles", fresh_titles)
         store.append("titles", assign_ids(fresh_titles, ["first_batch", *TITLE_KEY], "title_id",
                                           max_id(stored_titles, "title_id") + 1))
 
@@ -190,9 +202,10 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
         pc = lookup(pc, professions, {"profession": "name"}, "profession_id", "person_profession_id")
         add_links("person_content", pc, ["person_id", "content_id"])
 
-    log = [[b, b in accepted] + [gained[t].get(b, 0) for t in CATALOGUE_TABLES] for b in sorted(present)]
-    store.record_batches(log)
-    return spark.createDataFrame(log, BATCH_LOG_SCHEMA)
+    store.append(LOADED_LINES, waiting.select("src_pos", "batch_no"))
+    rows = [[b, b in accepted] + [gained[t].get(b, 0) for t in CATALOGUE_TABLES] for b in sorted(present)]
+    store.record_batches(rows)
+    return spark.createDataFrame(rows, BATCH_LOG_SCHEMA)
 
 
 def incremental_load(spark: SparkSession, snapshot: DataFrame, updates: DataFrame,
@@ -206,6 +219,36 @@ def incremental_load(spark: SparkSession, snapshot: DataFrame, updates: DataFram
     return store.applied_batches()
 
 
+def store_with_parents(batch: NaturalBatch, store: CatalogueStore, name: str) -> NaturalBatch:
+    """Store one table in its id form together with the tables that its ids point to, without validation.
+
+    A credit needs a person, so those without one aren't stored; their number is logged.
+    Returns the batch with these tables staged, for reading their natural keys.
+    """
+    tables = [*dict.fromkeys(parent for child, _, parent, _ in REFERENCES if child == name), name]
+    staged = batch.staged(tables)
+    catalogue = Catalogue(staged)
+    store.replace({t: catalogue.table(t) for t in tables})
+    if name == "person_content":
+        log.info("%d credits without a person were not stored", staged.person_content.where("nconst IS NULL").count())
+    return staged
+
+
+def quarantine_load(snapshot: DataFrame, updates: DataFrame, store: CatalogueStore) -> DataFrame:
+    """Load all sound lines of every batch and set the faulty ones aside, each with the rules it breaks.
+
+    Every stored row comes from a single line, so batches without faulty lines are never rejected.
+    Batches in the store's log are skipped, and a faulty line is stored once however often this runs.
+    Returns (batch_no, src_pos, rules) for all lines set aside so far.
+    """
+    done = [r[0] for r in store.applied_batches().select("batch_no").collect()]
+    lines = clean_feed(all_batches(snapshot, updates)).where(~F.col("batch_no").isin(done)).withColumn("rules", line_faults())
+    known = store.read(QUARANTINE).select("batch_no", "src_pos")
+    store.append(QUARANTINE, lines.where(F.size("rules") > 0).join(known, ["batch_no", "src_pos"], "left_anti"))
+    apply_batches(store, lines.where(F.size("rules") == 0).drop("rules"))
+    return store.read(QUARANTINE).select("batch_no", "src_pos", "rules")
+
+
 def insert_new_contents(store: CatalogueStore, rows: DataFrame) -> DataFrame:
     """Append the titles of ``rows`` whose tconst is not stored; return the appended rows.
 

@@ -12,7 +12,7 @@ own, instead of looping over batches.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -188,6 +188,12 @@ class NaturalBatch:
             person_profession=person_profession_pairs(clean, by),
         )
 
+    def staged(self, names: Sequence[str]) -> NaturalBatch:
+        """Only the tables named, each staged once; those with ids of their own are sorted by their natural key."""
+        order = {"contents": ["tconst"], "titles": TITLE_KEY, "persons": ["nconst"], "genres": ["name"], "professions": ["name"]}
+        return replace(self, **{t: sorted_table(getattr(self, t), order[t]) if t in order else materialise(getattr(self, t))
+                                for t in names})
+
     def materialised(self, by: Sequence[str] = (), sort: bool = True, stage_pairs: bool = False) -> NaturalBatch:
         """The tables that validation and ids read, each staged once.
 

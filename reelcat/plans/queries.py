@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcat.operators.keys import assign_ids
+from reelcat.operators.keys import assign_ids, materialise, number_rows
 from reelcat.operators.quality import foreign_key_orphans as count_orphans
-from reelcat.plans import analytics, load, mart, runbooks
+from reelcat.plans import analytics, conflicts, history, load, mart, people, runbooks
 from reelcat.plans.normalise import (
-    TITLE_KEY,
     NaturalBatch,
     clean_feed as clean_lines,
     keyed_by_natural_keys,
@@ -24,7 +23,7 @@ from reelcat.plans.normalise import (
     typed_persons,
 )
 from reelcat.schemas import CATALOGUE_SCHEMAS, MART_TABLE
-from reelcat.session import catalogue_folder, new_run_folder
+from reelcat.session import catalogue_folder, folder_catalogue, new_run_folder
 from reelcat.sources import csv_feed, jdbc
 from reelcat.sources.feed import read_csv_lines, read_snapshot, read_updates
 from reelcat.sources.store import CatalogueStore
@@ -90,26 +89,28 @@ def build_persons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per alternative-title key from its first line, with an id."""
-    rows = _snapshot_batch(spark, folder).titles
-    return assign_ids(rows, TITLE_KEY, "title_id").select(
+    """One row per alternative-title key from its first line, with an id; stored with their titles' ids."""
+    batch = load.store_with_parents(_snapshot_batch(spark, folder), _store(spark, "build_titles"), "titles")
+    return number_rows(batch.titles, "title_id").select(
         "title_id", "tconst", "name", "type", "region", "language", "attributes", "is_original_title")
 
 
 def build_content_genre(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (tconst, genre) pairs from every clean line."""
-    return _snapshot_batch(spark, folder).content_genre
+    """Distinct (tconst, genre) pairs from every clean line; stored as pairs of ids."""
+    return load.store_with_parents(_snapshot_batch(spark, folder), _store(spark, "build_content_genre"),
+                                   "content_genre").content_genre
 
 
 def build_person_profession(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (nconst, profession) pairs from declared professions."""
-    return _snapshot_batch(spark, folder).person_profession
+    """Distinct (nconst, profession) pairs from declared professions; stored as pairs of ids."""
+    return load.store_with_parents(_snapshot_batch(spark, folder), _store(spark, "build_person_profession"),
+                                   "person_profession").person_profession
 
 
 def build_person_content(spark: SparkSession, folder: str) -> DataFrame:
-    """One credit per (tconst, nconst) from the pair's last line."""
-    return _snapshot_batch(spark, folder).person_content.select(
-        "tconst", "nconst", "profession", "person_job", "characters", "is_known_for")
+    """One credit per (tconst, nconst) from the pair's last line; those with a person are stored by ids."""
+    batch = load.store_with_parents(_snapshot_batch(spark, folder), _store(spark, "build_person_content"), "person_content")
+    return batch.person_content.select("tconst", "nconst", "profession", "person_job", "characters", "is_known_for")
 
 
 # --- loads -------------------------------------------------------------------------------
@@ -138,6 +139,25 @@ def csv_catalogue_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.normalise_feed(feed, _store(spark, "csv_catalogue_load"))
 
 
+def csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the CSV export's lines into the eight tables and the mart; (table_name, row_count) written."""
+    feed = csv_feed.feed_from_csv_lines(read_csv_lines(spark, folder))
+    return runbooks.csv_load(feed, CatalogueStore(spark, folder_catalogue(spark, "csv", folder)))
+
+
+def stored_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five answers from the tables that ``csv_load`` stored; it runs first only if nothing is stored yet."""
+    store = CatalogueStore(spark, folder_catalogue(spark, "csv", folder))
+    if not store.exists(MART_TABLE):
+        csv_load(spark, folder)
+    return runbooks.answer_stored(CatalogueStore(spark, store.root))
+
+
+def quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the sound lines of every batch; the faulty ones with the rules they break."""
+    return load.quarantine_load(read_snapshot(spark, folder), read_updates(spark, folder), _store(spark, "quarantine_load"))
+
+
 def constraint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rule violations per batch (0 is the snapshot) after each batch's own deduplication."""
     return load.report_all_batches(read_snapshot(spark, folder), read_updates(spark, folder))
@@ -209,6 +229,37 @@ def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return count_orphans(store.tables())
 
 
+# --- history and contradictions -------------------------------------------------------------
+
+def title_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each title's facts, with the batches between which it held."""
+    return history.title_versions(clean_lines(load.all_batches(read_snapshot(spark, folder), read_updates(spark, folder))))
+
+
+def trending_titles(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """The ``limit`` titles that gained the most votes with each batch."""
+    return history.trending_titles(title_history(spark, folder), limit)
+
+
+def fact_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles and persons whose repeated facts differ between the snapshot's lines."""
+    return conflicts.fact_conflicts(clean_feed(spark, folder))
+
+
+# --- people ----------------------------------------------------------------------------------
+
+def person_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per person, also written as JSON documents."""
+    profiles = materialise(people.person_profiles(_snapshot_batch(spark, folder)))
+    people.write_profiles(profiles, f"{new_run_folder(spark, 'person_profiles')}/profiles")
+    return profiles
+
+
+def degrees_of_separation(spark: SparkSession, folder: str, start: str | None = None) -> DataFrame:
+    """How many shared titles separate each person from ``start``, by default the person with the most credits."""
+    return people.degrees_of_separation(clean_feed(spark, folder).select("tconst", "nconst"), start)
+
+
 # --- the mart ----------------------------------------------------------------------------
 
 def genre_votes_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,6 +277,12 @@ def genre_votes_mart_all_files(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(MART_TABLE)
 
 
+def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every batch that the stored mart lacks into it; what each merged batch changed."""
+    lines = load.all_batches(read_snapshot(spark, folder), read_updates(spark, folder))
+    return mart.merge_batches(_catalogue(spark, "mart_refresh"), lines)
+
+
 def jdbc_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """Write the mart to a database table, replacing it, and read it back from the database."""
     url = jdbc.session_url(spark, "reelcat_mart")

@@ -65,6 +65,17 @@ def answer_stored(store: CatalogueStore) -> DataFrame:
     return export_answers(store.tables(), store.read(MART_TABLE), f"{store.root}/answers/{uuid.uuid4().hex}")
 
 
+def csv_load(feed: DataFrame, store: CatalogueStore) -> DataFrame:
+    """Load ``feed`` into the eight tables and replace the mart; (table_name, row_count) of the rows written.
+
+    The mart needs no validated catalogue, so it is written even when the tables are refused.
+    """
+    written = load.normalise_feed(feed, store)
+    store.overwrite(MART_TABLE, mart.genre_votes(feed))
+    return written.unionByName(store.read(MART_TABLE).agg(F.count("*").alias("row_count")).withColumn(
+        "table_name", F.lit(MART_TABLE)))
+
+
 def _no_entries(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ENTRY_SCHEMA)
 

@@ -58,27 +58,27 @@ _TYPES = {"long": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType()
           "boolean": T.BooleanType(), "array<string>": T.ArrayType(T.StringType())}
 
 
-def _struct(*fields: tuple[str, str]) -> T.StructType:
+def table_schema(*fields: tuple[str, str]) -> T.StructType:
     return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in fields])
 
 
 # Stored catalogue tables.  Ids are longs; link tables hold the ids of their parents.
 CATALOGUE_SCHEMAS: dict[str, T.StructType] = {
-    "contents": _struct(
+    "contents": table_schema(
         ("content_id", "long"), ("tconst", "string"), ("type", "string"), ("primary_title", "string"),
         ("original_title", "string"), ("runtime_minutes", "int"), ("average_rating", "double"),
         ("num_votes", "int")),
-    "genres": _struct(("genre_id", "long"), ("name", "string")),
-    "content_genre": _struct(("content_id", "long"), ("genre_id", "long")),
-    "titles": _struct(
+    "genres": table_schema(("genre_id", "long"), ("name", "string")),
+    "content_genre": table_schema(("content_id", "long"), ("genre_id", "long")),
+    "titles": table_schema(
         ("title_id", "long"), ("name", "string"), ("type", "string"), ("region", "string"),
         ("language", "string"), ("attributes", "string"), ("is_original_title", "boolean"),
         ("content_id", "long")),
-    "professions": _struct(("profession_id", "long"), ("name", "string")),
-    "persons": _struct(("person_id", "long"), ("nconst", "string"), ("name", "string"),
+    "professions": table_schema(("profession_id", "long"), ("name", "string")),
+    "persons": table_schema(("person_id", "long"), ("nconst", "string"), ("name", "string"),
                        ("birth_year", "int"), ("death_year", "int")),
-    "person_profession": _struct(("person_id", "long"), ("profession_id", "long")),
-    "person_content": _struct(
+    "person_profession": table_schema(("person_id", "long"), ("profession_id", "long")),
+    "person_content": table_schema(
         ("person_id", "long"), ("content_id", "long"), ("person_profession_id", "long"),
         ("person_job", "string"), ("characters", "array<string>"), ("is_known_for", "boolean")),
 }
@@ -93,8 +93,15 @@ WRITE_ORDER = ["contents", "genres", "professions", "persons", "content_genre",
 ID_COLUMNS = {"contents": "content_id", "genres": "genre_id", "titles": "title_id",
               "professions": "profession_id", "persons": "person_id"}
 
+# The columns that tell a table's rows apart, once ids are replaced by the names they stand for.
+NATURAL_KEYS = {
+    "contents": ["tconst"], "genres": ["name"], "content_genre": ["tconst", "genre"],
+    "titles": ["tconst", "name", "type", "region", "language"], "professions": ["name"], "persons": ["nconst"],
+    "person_profession": ["nconst", "profession"], "person_content": ["nconst", "tconst"],
+}
+
 MART_TABLE = "dm_most_popular_genres"
-MART_SCHEMA = _struct(("genre", "string"), ("num_votes", "long"))
+MART_SCHEMA = table_schema(("genre", "string"), ("num_votes", "long"))
 
 # Foreign references of the catalogue: (child table, child column, parent table, parent column).
 REFERENCES = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,3 +40,9 @@ def new_run_folder(spark: SparkSession, job: str, root: str | None = None) -> st
     """A fresh output folder for one run of ``job`` under ``root`` (the warehouse by default)."""
     base = (root or warehouse_root(spark)).rstrip("/")
     return f"{base}/reelcat_runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def folder_catalogue(spark: SparkSession, job: str, folder: str) -> str:
+    """The catalogue that ``spark.reelcat.catalogue`` names, or the one kept in the warehouse for the feed in ``folder``."""
+    named = spark.conf.get("spark.reelcat.catalogue", None)
+    return named or f"{warehouse_root(spark)}/reelcat_catalogues/{job}-{hashlib.sha256(folder.encode()).hexdigest()[:16]}"

@@ -18,11 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcat.schemas import CATALOGUE_SCHEMAS, CATALOGUE_TABLES, MART_SCHEMA, MART_TABLE, UPDATES_TEXT_SCHEMA
+from reelcat.schemas import (
+    CATALOGUE_SCHEMAS,
+    CATALOGUE_TABLES,
+    FEED_COLUMNS,
+    MART_SCHEMA,
+    MART_TABLE,
+    UPDATES_TEXT_SCHEMA,
+    table_schema,
+)
 
 BATCH_LOG = "_applied_batches"
 RECEIVED_LINES = "_received_lines"  # delta lines received by the stream before their batch was applied
 LATE_LINES = "_late_lines"  # delta lines received after it
+LOADED_LINES = "_loaded_lines"  # positions of the lines that applied batches held
+PLANNED_GAINS = "_planned_gains"  # rows that a batch adds to each table, noted before they are added
+QUARANTINE = "_quarantined_lines"  # faulty lines with the rules they break
+MART_PAIRS = "_mart_pairs"  # (genre, title) pairs that the mart has counted, with the batch that brought them
+MART_LOG = "_mart_log"  # what each merged batch changed in the mart
+MART_MERGED = "_mart_merged"  # batches that the mart holds
 VERSIONS = "_versions"
 VERSIONS_SCHEMA = "version long, table_name string, folder string"
 FIRST_VERSION = "first"
@@ -30,9 +44,18 @@ BATCH_LOG_SCHEMA = T.StructType(
     [T.StructField("batch_no", T.IntegerType()), T.StructField("accepted", T.BooleanType())]
     + [T.StructField(f"new_{t}", T.LongType()) for t in CATALOGUE_TABLES])
 
+_QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField("batch_no", T.IntegerType()), T.StructField("src_pos", T.LongType()),
+     T.StructField("rules", T.ArrayType(T.StringType()))] + [T.StructField(c, T.StringType()) for c in FEED_COLUMNS])
+
 _SCHEMAS = {**CATALOGUE_SCHEMAS, MART_TABLE: MART_SCHEMA, BATCH_LOG: BATCH_LOG_SCHEMA,
-            RECEIVED_LINES: UPDATES_TEXT_SCHEMA, LATE_LINES: UPDATES_TEXT_SCHEMA}
-_PARTITIONED_BY = {RECEIVED_LINES: ["batch_no"], LATE_LINES: ["batch_no"]}
+            RECEIVED_LINES: UPDATES_TEXT_SCHEMA, LATE_LINES: UPDATES_TEXT_SCHEMA, QUARANTINE: _QUARANTINE_SCHEMA,
+            LOADED_LINES: table_schema(("src_pos", "long"), ("batch_no", "int")),
+            PLANNED_GAINS: table_schema(("table_name", "string"), ("batch_no", "int"), ("new_rows", "long")),
+            MART_PAIRS: table_schema(("genre", "string"), ("tconst", "string"), ("batch_no", "int")),
+            MART_LOG: table_schema(("batch_no", "int"), ("genre", "string"), ("new_titles", "long"), ("num_votes", "long")),
+            MART_MERGED: table_schema(("batch_no", "int"))}
+_PARTITIONED_BY = dict.fromkeys([RECEIVED_LINES, LATE_LINES, LOADED_LINES], ["batch_no"])
 
 
 class CatalogueStore:
@@ -74,9 +97,14 @@ class CatalogueStore:
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], _SCHEMAS[name])
 
+    def forget_batches(self) -> dict[str, DataFrame]:
+        """Empty tables for all that is known about applied batches, to go with a catalogue loaded anew."""
+        return {n: self.empty(n) for n in (BATCH_LOG, RECEIVED_LINES, LATE_LINES, LOADED_LINES, PLANNED_GAINS, QUARANTINE)}
+
     def create_empty(self, names: list[str] | None = None) -> None:
         """Create tables empty with their declared schemas, replacing any old ones."""
-        self.replace({n: self.empty(n) for n in names or [*CATALOGUE_TABLES, BATCH_LOG, RECEIVED_LINES, LATE_LINES]})
+        self.replace({n: self.empty(n) for n in names} if names else {
+            n: self.empty(n) for n in CATALOGUE_TABLES} | self.forget_batches())
 
     def read(self, name: str) -> DataFrame:
         """Scan a stored table by name; a table never written reads as empty."""

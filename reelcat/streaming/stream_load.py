@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelcat.plans.load import apply_batches
 from reelcat.schemas import UPDATES_TEXT_SCHEMA
-from reelcat.sources.store import LATE_LINES, RECEIVED_LINES, CatalogueStore
+from reelcat.sources.store import LATE_LINES, LOADED_LINES, RECEIVED_LINES, CatalogueStore
 
 ALLOWED_LATENESS = timedelta(days=4)
 
@@ -74,9 +74,10 @@ def receive_micro_batch(store: CatalogueStore, lines: DataFrame,
     late = lines.where(is_late)
     batches = [r[0] for r in late.select("batch_no").distinct().collect()]
     if batches:
-        # A micro-batch replayed after a crash brings lines that aren't late but known.
-        known = store.read(RECEIVED_LINES).unionByName(store.read(LATE_LINES)).where(F.col("batch_no").isin(batches))
-        store.append(LATE_LINES, late.join(known.select("batch_no", "src_pos"), ["batch_no", "src_pos"], "left_anti"))
+        # Lines that were loaded with their batch, by this stream or by another job, aren't late but known.
+        key = ["batch_no", "src_pos"]
+        known = store.read(LOADED_LINES).select(*key).unionByName(store.read(LATE_LINES).select(*key))
+        store.append(LATE_LINES, late.join(known.where(F.col("batch_no").isin(batches)), key, "left_anti"))
     apply_closed_batches(store, allowed_lateness)
 
 

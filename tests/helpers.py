@@ -13,7 +13,9 @@ def duck(folder: str):
 def normalise_value(v):
     if isinstance(v, float):
         return round(v, 9) if not math.isnan(v) else "nan"
-    if isinstance(v, list):
+    if isinstance(v, dict):
+        v = list(v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(normalise_value(x) for x in v)
     return v
 
