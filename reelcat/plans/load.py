@@ -149,34 +149,35 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
     planned = {(r.table_name, r.batch_no): r.new_rows
                for r in store.read(PLANNED_GAINS).where(F.col("batch_no").isin(accepted)).distinct().collect()}
 
-    def note_gains(name: str, fresh: DataFrame) -> None:
-        counts = _gained(fresh)
-        gained[name] = {b: planned.get((name, b), counts.get(b, 0)) for b in accepted}
-        new = [(name, b, n) for b, n in gained[name].items() if (name, b) not in planned]
+    def add(tables: dict[str, tuple[DataFrame, DataFrame]]) -> None:
+        """Append rows to tables, each given with the staged rows that they come from, which are counted first."""
+        for name, (fresh, _) in tables.items():
+            counts = _gained(fresh)
+            gained[name] = {b: planned.get((name, b), counts.get(b, 0)) for b in accepted}
+        new = [(name, b, n) for name in tables for b, n in gained[name].items() if (name, b) not in planned]
         if new:
             store.append(PLANNED_GAINS, spark.createDataFrame(new, "table_name string, batch_no int, new_rows long").coalesce(1))
+        for name, (_, rows) in tables.items():
+            store.append(name, rows)
 
     def keep(df: DataFrame) -> DataFrame:
         return df.where(F.col("batch_no").isin(accepted))
 
-    def add_entities(name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def entities(name: str, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         stored = store.read(name)
         fresh = materialise(new_keys(_first_batch(keep(rows), keys), stored, keys))
         id_col = ID_COLUMNS[name]
-        with_ids = assign_ids(fresh, ["first_batch", *keys], id_col, max_id(stored, id_col) + 1)
-        note_gains(name, fresh)
-        store.append(name, with_ids)
+        return fresh, assign_ids(fresh, ["first_batch", *keys], id_col, max_id(stored, id_col) + 1)
 
-    def add_links(name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def links(name: str, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         fresh = materialise(new_keys(rows, store.read(name), keys))
-        note_gains(name, fresh)
-        store.append(name, fresh)
+        return fresh, fresh
 
     if accepted:
-        add_entities("contents", typed_contents(batch.contents), ["tconst"])
-        add_entities("genres", batch.genres, ["name"])
-        add_entities("professions", batch.professions, ["name"])
-        add_entities("persons", typed_persons(batch.persons), ["nconst"])
+        add({"contents": entities("contents", typed_contents(batch.contents), ["tconst"]),
+             "genres": entities("genres", batch.genres, ["name"]),
+             "professions": entities("professions", batch.professions, ["name"]),
+             "persons": entities("persons", typed_persons(batch.persons), ["nconst"])})
         contents, genres = store.read("contents"), store.read("genres")
         persons, professions = store.read("persons"), store.read("professions")
 
@@ -184,23 +185,21 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
         stored_titles = _with_title_key(store.read("titles"))
         title_key = ["content_id", "name", "type_key", "region_key", "language_key"]
         fresh_titles = materialise(new_keys(titles, stored_titles, title_key))
-        note_gains("titles", fresh_titles)
-        store.append("titles", assign_ids(fresh_titles, ["first_batch", *TITLE_KEY], "title_id",
-                                          max_id(stored_titles, "title_id") + 1))
+        title_rows = assign_ids(fresh_titles, ["first_batch", *TITLE_KEY], "title_id", max_id(stored_titles, "title_id") + 1)
 
         cg = _first_batch_of_pairs(keep(batch.content_genre), ["tconst", "genre"])
         cg = lookup(lookup(cg, contents, {"tconst": "tconst"}, "content_id"),
                     genres, {"genre": "name"}, "genre_id")
-        add_links("content_genre", cg, ["content_id", "genre_id"])
         pp = _first_batch_of_pairs(keep(batch.person_profession), ["nconst", "profession"])
         pp = lookup(lookup(pp, persons, {"nconst": "nconst"}, "person_id"),
                     professions, {"profession": "name"}, "profession_id")
-        add_links("person_profession", pp, ["person_id", "profession_id"])
         pc = _first_batch(keep(batch.person_content), ["tconst", "nconst"])
         pc = lookup(pc.where("nconst IS NOT NULL"), persons, {"nconst": "nconst"}, "person_id")
         pc = lookup(pc, contents, {"tconst": "tconst"}, "content_id")
         pc = lookup(pc, professions, {"profession": "name"}, "profession_id", "person_profession_id")
-        add_links("person_content", pc, ["person_id", "content_id"])
+        add({"titles": (fresh_titles, title_rows), "content_genre": links("content_genre", cg, ["content_id", "genre_id"]),
+             "person_profession": links("person_profession", pp, ["person_id", "profession_id"]),
+             "person_content": links("person_content", pc, ["person_id", "content_id"])})
 
     store.append(LOADED_LINES, waiting.select("src_pos", "batch_no"))
     rows = [[b, b in accepted] + [gained[t].get(b, 0) for t in CATALOGUE_TABLES] for b in sorted(present)]

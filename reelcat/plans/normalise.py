@@ -124,6 +124,11 @@ def typed_persons(persons: DataFrame) -> DataFrame:
     return persons.withColumns({"birth_year": to_int("birth_year"), "death_year": to_int("death_year")})
 
 
+def last_roles(clean: DataFrame) -> DataFrame:
+    """(tconst, nconst, profession): the role of each credit, for questions that need nothing else of it."""
+    return keep_last(clean, {"tconst": "tconst", "nconst": "nconst"}, {"profession": "category"})
+
+
 def dedup_person_content(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One credit per (tconst, nconst) from the pair's last line, so a later role replaces an earlier one."""
     keys = {b: b for b in by} | {"tconst": "tconst", "nconst": "nconst"}

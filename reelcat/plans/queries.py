@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from reelcat.operators.keys import assign_ids, materialise, number_rows
 from reelcat.operators.quality import foreign_key_orphans as count_orphans
-from reelcat.plans import analytics, conflicts, history, load, mart, people, runbooks
+from reelcat.plans import analytics, conflicts, history, load, lookalikes, mart, people, runbooks
 from reelcat.plans.normalise import (
     NaturalBatch,
     clean_feed as clean_lines,
     keyed_by_natural_keys,
+    last_roles,
     parse_wide_feed as parse_lines,
     typed_contents,
     typed_persons,
@@ -246,6 +247,26 @@ def fact_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return conflicts.fact_conflicts(clean_feed(spark, folder))
 
 
+# --- finding titles --------------------------------------------------------------------------
+
+def title_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The titles under each word of any of their names, stored so that one word is found quickly."""
+    batch, path = _snapshot_batch(spark, folder), f"{new_run_folder(spark, 'title_search')}/title_words"
+    lookalikes.store_search_table(lookalikes.search_words(typed_contents(batch.contents), batch.titles), path)
+    return spark.read.parquet(path)
+
+
+def related_titles(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """The ``limit`` titles most often known for the same people, for each title."""
+    return lookalikes.related_titles(clean_feed(spark, folder), typed_contents(_snapshot_batch(spark, folder).contents), limit)
+
+
+def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of titles in the snapshot and the CSV export that may be the same work."""
+    exported = csv_feed.feed_from_csv_lines(read_csv_lines(spark, folder))
+    return lookalikes.duplicate_titles(clean_lines(read_snapshot(spark, folder).unionByName(exported)))
+
+
 # --- people ----------------------------------------------------------------------------------
 
 def person_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,7 +328,9 @@ def _snapshot_catalogue(spark: SparkSession, folder: str) -> dict[str, DataFrame
     # Credits name their role, so the questions need no more of the vocabulary than the roles they ask for.
     roles = [(r, r) for r in (*analytics.ACTING_ROLES, analytics.DIRECTOR_ROLE)]
     professions = spark.createDataFrame(roles, "profession_id string, name string")
-    return keyed_by_natural_keys(_snapshot_batch(spark, folder)) | {"professions": professions}
+    credits = last_roles(clean_feed(spark, folder)).dropna().select(
+        F.col("nconst").alias("person_id"), F.col("tconst").alias("content_id"), F.col("profession").alias("person_profession_id"))
+    return keyed_by_natural_keys(_snapshot_batch(spark, folder)) | {"professions": professions, "person_content": credits}
 
 
 def worst_actors(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:

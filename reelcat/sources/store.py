@@ -55,7 +55,7 @@ _SCHEMAS = {**CATALOGUE_SCHEMAS, MART_TABLE: MART_SCHEMA, BATCH_LOG: BATCH_LOG_S
             MART_PAIRS: table_schema(("genre", "string"), ("tconst", "string"), ("batch_no", "int")),
             MART_LOG: table_schema(("batch_no", "int"), ("genre", "string"), ("new_titles", "long"), ("num_votes", "long")),
             MART_MERGED: table_schema(("batch_no", "int"))}
-_PARTITIONED_BY = dict.fromkeys([RECEIVED_LINES, LATE_LINES, LOADED_LINES], ["batch_no"])
+_PARTITIONED_BY = dict.fromkeys([RECEIVED_LINES, LATE_LINES], ["batch_no"])
 
 
 class CatalogueStore:
