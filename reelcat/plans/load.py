@@ -93,7 +93,7 @@ def normalise_feed(feed: DataFrame, store: CatalogueStore, batch_no: int = 0) ->
     return store.row_counts()
 
 
-def _with_title_key(titles: DataFrame) -> DataFrame:
+def with_title_key(titles: DataFrame) -> DataFrame:
     return titles.withColumns({"type_key": none_key("type"), "region_key": none_key("region"),
                                "language_key": none_key("language")})
 
@@ -182,7 +182,7 @@ def apply_batches(store: CatalogueStore, lines: DataFrame) -> DataFrame:
         persons, professions = store.read("persons"), store.read("professions")
 
         titles = lookup(_first_batch(keep(batch.titles), TITLE_KEY), contents, {"tconst": "tconst"}, "content_id")
-        stored_titles = _with_title_key(store.read("titles"))
+        stored_titles = with_title_key(store.read("titles"))
         title_key = ["content_id", "name", "type_key", "region_key", "language_key"]
         fresh_titles = materialise(new_keys(titles, stored_titles, title_key))
         title_rows = assign_ids(fresh_titles, ["first_batch", *TITLE_KEY], "title_id", max_id(stored_titles, "title_id") + 1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelcat.operators.keys import assign_ids, materialise, number_rows
 from reelcat.operators.quality import foreign_key_orphans as count_orphans
-from reelcat.plans import analytics, conflicts, history, load, lookalikes, mart, people, runbooks
+from reelcat.plans import analytics, conflicts, history, load, lookalikes, mart, people, ratings, runbooks, withdraw
 from reelcat.plans.normalise import (
     NaturalBatch,
     clean_feed as clean_lines,
@@ -170,6 +170,13 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.incremental_load(spark, read_snapshot(spark, folder), read_updates(spark, folder), store)
 
 
+def withdraw_batch(spark: SparkSession, folder: str, batch_no: int = 10) -> DataFrame:
+    """Load the snapshot and all batches, then take one batch back out; the keys that this removes or changes."""
+    store, lines = _store(spark, "withdraw_batch"), load.all_batches(read_snapshot(spark, folder), read_updates(spark, folder))
+    load.apply_batches(store, lines)
+    return withdraw.withdraw_batch(store, lines, batch_no)
+
+
 def stream_load(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the delta batches as a stream onto the snapshot catalogue; final row counts."""
     store = _catalogue(spark, "stream_load")
@@ -247,6 +254,11 @@ def fact_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return conflicts.fact_conflicts(clean_feed(spark, folder))
 
 
+def expected_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each title's rating beside the one that titles like it suggest."""
+    return ratings.expected_ratings(clean_feed(spark, folder))
+
+
 # --- finding titles --------------------------------------------------------------------------
 
 def title_search(spark: SparkSession, folder: str) -> DataFrame:
