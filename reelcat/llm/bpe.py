@@ -12,7 +12,7 @@ lower-case normalisation and white space dropped.  Its path is an argument; exec
 the file's content, which travels with the job.
 
 Results for unusual rows: a missing or empty text has no tokens and decodes to an empty
-string; repeated rows are encoded alike; an empty table gives an empty table.  Other
+string, as missing ids do; repeated rows are encoded alike; an empty table gives an empty table.  Other
 columns are kept and may have any name except those of the results.
 """
 
@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,8 +43,8 @@ _START = -2  # marks the start of a word among last tokens
 _NEVER = 1 << 60
 CACHED_WORDS = 400_000  # words whose ids a worker remembers before it starts afresh
 
-PACKED = [T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType()),
-          T.StructField("decoded", T.StringType())]
+PACKED = [T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType())]
+DECODED = [T.StructField("decoded", T.StringType())]
 
 
 def byte_symbols() -> list[str]:
@@ -57,7 +58,7 @@ def byte_symbols() -> list[str]:
 
 
 class PrefixEncoder:
-    """Encodes and decodes texts with one vocabulary file's content."""
+    """Encodes texts with one vocabulary file's content."""
 
     def __init__(self, content: str):
         spec = json.loads(content)
@@ -65,7 +66,6 @@ class PrefixEncoder:
         self.vocab: dict[str, int] = dict(model["vocab"])
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.vocab.update(self.specials)
-        self.token_of = {i: t for t, i in self.vocab.items()}
         self.special_pattern = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True))) + ")") if self.specials else None
         self.word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
@@ -80,8 +80,8 @@ class PrefixEncoder:
             self.parts[whole], self.born[whole] = (a, b), step
         self._build_automaton(model["vocab"])
         self.pairs: dict[int, bool] = {}
-        self.words: dict[str, tuple[bytes, bytes]] = {}
-        self.runs: dict[int, tuple[bytes, bytes]] = {}
+        self.words: dict[str, bytes] = {}
+        self.runs: dict[int, bytes] = {}
         self.specials_at = {f"{_SPECIAL}{i}": name for name, i in self.specials.items()}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int, int]]:
@@ -111,8 +111,8 @@ class PrefixEncoder:
             self.pairs[key] = known
         return known
 
-    def _learn(self, runs: list[str]) -> list[tuple[bytes, bytes]]:
-        """The packed ids and the decoded text, with a space behind it, of runs between white space."""
+    def _learn(self, runs: list[str]) -> list[bytes]:
+        """The packed ids of runs between white space."""
         split = [[] if run in self.specials_at else self.word_pattern.findall(run) for run in runs]
         self._solve(list(set().union(*split).difference(self.words)))
         known = self.words
@@ -121,11 +121,9 @@ class PrefixEncoder:
             if len(words) == 1:
                 out.append(known[words[0]])
             elif run in self.specials_at:
-                name = self.specials_at[run]
-                out.append((pack("<I", self.specials[name]), f"{name} ".encode()))
+                out.append(pack("<I", self.specials[self.specials_at[run]]))
             else:
-                found = [known[w] for w in words]
-                out.append((b"".join([f[0] for f in found]), b"".join([f[1] for f in found])))
+                out.append(b"".join([known[w] for w in words]))
         return out
 
     def _build_automaton(self, tokens: dict[str, int]) -> None:
@@ -159,7 +157,7 @@ class PrefixEncoder:
 
     def _solve(self, words: list[str]) -> None:
         """Encode single words in sorted order, so that what is stored for a shared prefix serves all its words."""
-        pairs, missing, ending, step, token_of = self.pairs, self.may_follow, self.ending, self._step, self.token_of
+        pairs, missing, ending, step = self.pairs, self.may_follow, self.ending, self._step
         steps: dict[int, int] = {}
         states, last, size = [0], [_START], [0]  # for each prefix of the current word
         before = ""
@@ -192,7 +190,7 @@ class PrefixEncoder:
                 ids.append(last[end])
                 end -= size[end]
             ids.reverse()
-            self.words[word] = pack("<%dI" % len(ids), *ids), (" ".join([token_of[i] for i in ids]) + " ").encode()
+            self.words[word] = pack("<%dI" % len(ids), *ids)
 
     def normalise(self, text: str) -> bytes:
         """The text as the vocabulary sees it; special tokens become words in capitals, which nothing else has."""
@@ -204,8 +202,8 @@ class PrefixEncoder:
         pieces = [f" {_SPECIAL}{self.specials[p]} " if k % 2 else p.lower() for k, p in enumerate(pieces)]
         return "".join(pieces).encode()
 
-    def encode(self, texts: Iterable[str]) -> tuple[pa.Array, pa.Array]:
-        """For each text, its ids as little-endian unsigned 32-bit integers, and the decoded text.
+    def encode(self, texts: Iterable[str]) -> pa.Array:
+        """Each text's ids as little-endian unsigned 32-bit integers.
 
         Equal runs between white space are encoded once in each block and remembered.
         """
@@ -220,13 +218,24 @@ class PrefixEncoder:
             data, at = words.data.tobytes(), first[new]
             spans = zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)
             runs.update(zip([keys[k] for k in new], self._learn([data[a:b].decode() for a, b in spans]), strict=True))
-        found = [runs[key] for key in keys]
-        return (_joined([f[0] for f in found], which, words.bounds, pa.binary(), 0),
-                _joined([f[1] for f in found], which, words.bounds, pa.string(), 1))
+        return _joined([runs[key] for key in keys], which, words.bounds, pa.binary(), 0)
 
-    def decode(self, packed: bytes) -> str:
-        """The text of a run of ids: their tokens joined by spaces, as a vocabulary without a decoder gives it."""
-        return " ".join(self.token_of[i] for i in np.frombuffer(packed, "<u4").tolist())
+
+def token_pieces(content: str) -> list[bytes]:
+    """What each id of a vocabulary file stands for in a decoded text: its token and a space."""
+    spec = json.loads(content)
+    tokens = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    pieces = [b""] * (max(tokens.values()) + 1)
+    for token, i in tokens.items():
+        pieces[i] = f"{token} ".encode()
+    return pieces
+
+
+def decode(packed: pa.Array, pieces: list[bytes]) -> pa.Array:
+    """The texts of packed ids: their tokens joined by spaces, as a vocabulary without a decoder gives them."""
+    runs = [ids or b"" for ids in packed.to_pylist()]
+    bounds = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in runs], dtype=np.int64)])
+    return _joined(pieces, np.frombuffer(b"".join(runs), "<u4"), bounds, pa.string(), 1)
 
 
 def _joined(pieces: list[bytes], which: np.ndarray, bounds: np.ndarray, kind: pa.DataType, cut: int) -> pa.Array:
@@ -246,6 +255,7 @@ def _joined(pieces: list[bytes], which: np.ndarray, bounds: np.ndarray, kind: pa
 
 
 _encoders: dict[int, PrefixEncoder] = {}
+_pieces: dict[int, list[bytes]] = {}
 
 
 def _encoder(content: str) -> PrefixEncoder:
@@ -260,21 +270,38 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _broadcast_file(docs: DataFrame, path: str) -> Broadcast[str]:
+    with open(path, encoding="utf-8") as f:
+        return docs.sparkSession.sparkContext.broadcast(f.read())
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens``, ``token_ids`` (packed little-endian uint32) and ``decoded``."""
-    with open(vocabulary, encoding="utf-8") as f:
-        content = docs.sparkSession.sparkContext.broadcast(f.read())
+    """``docs`` with ``n_tokens`` and ``token_ids`` (packed little-endian uint32)."""
+    content = _broadcast_file(docs, vocabulary)
 
     def run(texts: pa.Array) -> list[pa.Array]:
-        ids, decoded = _encoder(content.value).encode([t or "" for t in texts.to_pylist()])
-        return [pc.divide(pc.binary_length(ids), 4).cast(pa.int64()), ids, decoded]
+        ids = _encoder(content.value).encode([t or "" for t in texts.to_pylist()])
+        return [pc.divide(pc.binary_length(ids), 4).cast(pa.int64()), ids]
 
     return add_columns(docs, PACKED, run, text)
 
 
+def decode_texts(encoded: DataFrame, vocabulary: str, token_ids: str = "token_ids") -> DataFrame:
+    """``encoded`` with ``decoded``, the text that its packed ids stand for."""
+    content = _broadcast_file(encoded, vocabulary)
+
+    def run(packed: pa.Array) -> list[pa.Array]:
+        key = hash(content.value)
+        if key not in _pieces:
+            _pieces[key] = token_pieces(content.value)
+        return [decode(packed, _pieces[key])]
+
+    return add_columns(encoded, DECODED, run, token_ids)
+
+
 def token_digests(spark, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text for every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return encode_texts(docs, default_vocabulary()).select(
+    return decode_texts(encode_texts(docs, default_vocabulary()).drop("text"), default_vocabulary()).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

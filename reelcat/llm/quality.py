@@ -33,7 +33,7 @@ FIELDS = [T.StructField("quality", T.DoubleType())]
 PAIRS = 3  # a filter spans this many pairs of bytes
 FILTERS = 16
 EMBEDDING = 6
-HALF_CHUNK = 64  # pairs; chunks are twice as long and overlap by half
+HALF_CHUNK = 128  # bytes; chunks are twice as long and overlap by half
 
 
 @dataclass
@@ -60,17 +60,17 @@ class ByteNetwork:
     def pool(self, block: TextBlock, table: np.ndarray, places: bool = False):
         """Strongest response of each filter in each chunk, the chunks' bounds per text, and where it was."""
         sizes = np.diff(block.offsets)
-        n_halves = np.maximum(2, -(-sizes // (2 * HALF_CHUNK)))
+        n_halves = np.maximum(2, -(-(sizes + 2 * PAIRS - 1) // HALF_CHUNK))  # the last byte has a whole filter behind it
         half_bounds = np.concatenate([[0], np.cumsum(n_halves)])
-        padded = np.zeros(int(half_bounds[-1]) * 2 * HALF_CHUNK + 2 * PAIRS, np.uint8)
-        shift = half_bounds[:-1] * 2 * HALF_CHUNK - block.offsets[:-1]
+        n = int(half_bounds[-1]) * HALF_CHUNK
+        padded = np.zeros(n + 2 * PAIRS, np.uint8)
+        shift = half_bounds[:-1] * HALF_CHUNK - block.offsets[:-1]
         padded[np.repeat(shift, sizes) + np.arange(len(block.data))] = block.data
-        pairs = padded.view("<u2")
-        pairs = (pairs >> 8) | (pairs << 8)  # first byte in front
-        n = len(pairs) - PAIRS
+        pairs = padded[:-1].astype(np.uint16) << 8 | padded[1:]  # one starts at every byte
         out = table[0][pairs[:n]]
         for k in range(1, PAIRS):
-            out += table[k][pairs[k:n + k]]
+            out += table[k][pairs[2 * k:n + 2 * k]]
+        out[(half_bounds[1:, None] * HALF_CHUNK - np.arange(1, 2 * PAIRS)).ravel()] = -np.inf  # would read the next text
         halves = out.reshape(-1, HALF_CHUNK, FILTERS)
         best = halves.max(axis=1)
         first = np.delete(np.arange(len(best)), half_bounds[1:] - 1)
@@ -103,7 +103,7 @@ class ByteNetwork:
         back = slope[of_text][:, None] * share * (active > 0)
         filters, embedding = np.zeros_like(self.filters), np.zeros_like(self.embedding)
         for k in range(2 * PAIRS):
-            seen = data[2 * places + k]
+            seen = data[places + k]
             by_byte = np.zeros((256, FILTERS))
             np.add.at(by_byte, (seen, np.arange(FILTERS)[None, :]), back)
             filters[k] = self.embedding.T @ by_byte

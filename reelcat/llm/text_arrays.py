@@ -44,10 +44,10 @@ class TextBlock:
 
 
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Cut a string column into blocks of whole texts; a missing text counts as empty."""
+    """Cut a string or binary column into blocks of whole values; a missing one counts as empty."""
     if not len(column):
         return
-    column = (column.fill_null("") if column.null_count else column).cast(pa.large_string())
+    column = (column.fill_null("") if column.null_count else column).cast(pa.large_binary())
     _, offset_buffer, data_buffer = column.buffers()
     offsets = np.frombuffer(offset_buffer, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(data_buffer, dtype=np.uint8) if data_buffer is not None else np.empty(0, np.uint8)

@@ -53,14 +53,16 @@ def tokenizer_dir():
 def test_encoding_equals_the_tokenizers_library(odd, tokenizer_dir):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     library = Tokenizer.from_file(path)
-    rows = bpe.encode_texts(odd, path).collect()
+    rows = bpe.decode_texts(bpe.encode_texts(odd, path), path).collect()
     assert len(rows) == len(ODD)
     for row in rows:
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.token_ids, "<u4").tolist() == ids
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
         assert row.n_tokens == len(ids)
-    assert bpe.encode_texts(odd.limit(0), path).count() == 0
+    assert bpe.decode_texts(bpe.encode_texts(odd.limit(0), path), path).count() == 0
+    ids = odd.sparkSession.createDataFrame([(None,), (b"",), (np.array([7, 300], "<u4").tobytes(),)], "token_ids binary")
+    assert [r.decoded for r in bpe.decode_texts(ids, path).collect()] == ["", "", library.decode([7, 300], skip_special_tokens=False)]
 
 
 def test_benchmark_passages_are_found_and_removed(spark, odd):
@@ -157,6 +159,25 @@ def test_quality_network_tells_held_out_texts(odd):
     assert len(scores) == len(ODD) and all(0 <= r.quality <= 1 for r in scores)
 
 
+def test_filters_respond_at_every_byte():
+    net = quality.ByteNetwork.fresh(3)
+    net.output[:] = np.linspace(-1, 1, len(net.output))
+    width, half = 2 * quality.PAIRS, quality.HALF_CHUNK
+    texts = ["", "a", prose(1)[:200], "é" + prose(2)[:700], prose(3)[:2 * half]]
+    scores = net.score(quality.join_texts([t.encode() for t in texts]), net.responses())
+    for text, score in zip(texts, scores, strict=True):
+        data = text.encode()
+        n_halves = max(2, -(-(len(data) + width - 1) // half))
+        data = data.ljust(n_halves * half, b"\0")
+        at = np.full((len(data), quality.FILTERS), -np.inf)
+        for i in range(len(data) - width + 1):
+            at[i] = sum(net.embedding[data[i + k]] @ net.filters[k] for k in range(width))
+        chunks = np.array([at[i * half:(i + 2) * half].max(axis=0) for i in range(n_halves - 1)])
+        active = np.maximum(chunks + net.bias, 0)
+        features = np.concatenate([active.mean(axis=0), active.max(axis=0)])
+        assert score == pytest.approx(1 / (1 + np.exp(-np.clip(features @ net.output + net.offset[0], -30, 30))), abs=1e-4)
+
+
 def test_fingerprints_add_up(spark):
     texts = ["one two three\nfour five six seven", "four five six seven\none two three", "one two three", "four five six seven", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
