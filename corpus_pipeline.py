@@ -53,7 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return bpe.encode_texts(docs, bpe.default_vocabulary()).drop("decoded")
+    return bpe.encode_texts(docs, bpe.default_vocabulary())
 
 
 STAGES = [
