@@ -1,8 +1,8 @@
 """Web archives without repeated payloads.
 
-Every page becomes a WARC record.  Headers alone, without payloads, are shuffled by payload
-digest; of the pages with one payload, that with the largest id keeps it as a response and
-the others become revisit records that refer to it.  All records get fresh headers.  Reading
+Every page becomes a WARC record.  Headers are shuffled by payload digest, together with one
+payload for each digest that a task holds; of the pages with one payload, that with the largest
+id keeps it as a response and the others become revisit records that refer to it.  All records get fresh headers.  Reading
 an archive back checks each payload against its digest and resolves revisits through the
 record they refer to.
 
