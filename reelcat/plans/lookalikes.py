@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcat.functions import split_list
 from reelcat.operators.dedup import keep_last
+from reelcat.operators.keys import materialise
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -50,27 +51,38 @@ def related_titles(clean: DataFrame, contents: DataFrame, limit: int = 10) -> Da
         F.col("rank") <= limit).select("tconst", "rank", "related_tconst", "shared_persons")
 
 
+def _overlaps(pairs: DataFrame, items: DataFrame, item: str) -> DataFrame:
+    """(tconst_a, tconst_b, a, b, shared): how many items the titles of each pair have, and how many both have.
+
+    The items of the title with fewer are looked up among the other's, so a title with very many costs
+    its partners no more than they have themselves.
+    """
+    sizes = items.groupBy("tconst").agg(F.count("*").alias("size"))
+    sized = pairs.join(sizes.select(F.col("tconst").alias("tconst_a"), F.col("size").alias("a")), "tconst_a").join(
+        sizes.select(F.col("tconst").alias("tconst_b"), F.col("size").alias("b")), "tconst_b")
+    fewer, more = F.when(F.col("a") <= F.col("b"), F.col("tconst_a")), F.when(F.col("a") <= F.col("b"), F.col("tconst_b"))
+    placed = sized.select("*", fewer.otherwise(F.col("tconst_b")).alias("fewer"), more.otherwise(F.col("tconst_a")).alias("more"))
+    return placed.join(items.select(F.col("tconst").alias("fewer"), item), "fewer").join(
+        items.select(F.col("tconst").alias("more"), item), ["more", item]).groupBy(
+        "tconst_a", "tconst_b", "a", "b").agg(F.count("*").alias("shared"))
+
+
 def duplicate_titles(clean: DataFrame) -> DataFrame:
     """Pairs of titles with a name and a person in common, and how much they share.
 
-    Titles meet under a name and a person at once.  A feed line is such a combination already, so
-    this grows with the feed, and a name like "Pilot" alone brings no titles together.
+    Titles meet under a name and a person at once, so a name like "Pilot" alone brings no titles together.
     """
-    names = clean.select("tconst", F.explode(F.array(*[F.lower(F.trim(c)) for c in ("title", "primary_title", "original_title")]))
-                         .alias("name")).where("name != ''").distinct()
-    persons = clean.select("tconst", "nconst").where("nconst IS NOT NULL").distinct()
+    written = clean.select("tconst", F.explode(F.array(*[F.trim(c) for c in ("title", "primary_title", "original_title")])).alias("name"))
+    # Lower-casing is slow and most lines repeat the names of their title, so these are staged without repeats first.
+    written = materialise(written.where("name != ''").distinct())
+    names = materialise(written.select("tconst", F.lower("name").alias("name")).distinct())
+    persons = materialise(clean.select("tconst", "nconst").where("nconst IS NOT NULL").distinct())
     meeting = names.join(persons, "tconst")
-    pairs = meeting.select(F.col("tconst").alias("tconst_a"), "name", "nconst").join(
+    pairs = materialise(meeting.select(F.col("tconst").alias("tconst_a"), "name", "nconst").join(
         meeting.select(F.col("tconst").alias("tconst_b"), "name", "nconst"), ["name", "nconst"]).where(
-        "tconst_a < tconst_b").select("tconst_a", "tconst_b").distinct()
-
-    def shared(items: DataFrame, item: str, count: str) -> DataFrame:
-        a, b = (items.select(F.col("tconst").alias(t), item) for t in ("tconst_a", "tconst_b"))
-        return pairs.join(a, "tconst_a").join(b, ["tconst_b", item]).groupBy("tconst_a", "tconst_b").agg(F.count("*").alias(count))
-
-    casts = persons.groupBy("tconst").count()
-    both = shared(names, "name", "shared_names").join(shared(persons, "nconst", "shared_persons"), ["tconst_a", "tconst_b"])
-    sized = both.join(casts.select(F.col("tconst").alias("tconst_a"), F.col("count").alias("a")), "tconst_a").join(
-        casts.select(F.col("tconst").alias("tconst_b"), F.col("count").alias("b")), "tconst_b")
-    overlap = F.col("shared_persons") / (F.col("a") + F.col("b") - F.col("shared_persons"))
-    return sized.select("tconst_a", "tconst_b", "shared_names", "shared_persons", overlap.alias("overlap"))
+        "tconst_a < tconst_b").select("tconst_a", "tconst_b").distinct())
+
+    shared_names = _overlaps(pairs, names, "name").select("tconst_a", "tconst_b", F.col("shared").alias("shared_names"))
+    both = shared_names.join(_overlaps(pairs, persons, "nconst"), ["tconst_a", "tconst_b"])
+    return both.select("tconst_a", "tconst_b", "shared_names", F.col("shared").alias("shared_persons"),
+                       (F.col("shared") / (F.col("a") + F.col("b") - F.col("shared"))).alias("overlap"))

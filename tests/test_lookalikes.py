@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelcat.plans import lookalikes
 from reelcat.plans import queries as q
@@ -86,3 +87,22 @@ def test_made_up_doubles(spark):
     table = spark.createDataFrame([(t, a, b, None, p) for t, a, b, p in rows * 2],
                                   "tconst string, title string, primary_title string, original_title string, nconst string")
     assert [tuple(r) for r in lookalikes.duplicate_titles(table).collect()] == [("tt1", "tt2", 2, 1, 0.5)]
+
+
+def test_names_are_lower_cased_once_per_title(spark):
+    rows = [(f"tt{i % 2}", "The River", "The River", None, f"nm{i % 7}") for i in range(700)]
+    table = spark.createDataFrame(rows, "tconst string, title string, primary_title string, original_title string, nconst string")
+    lowered = spark.sparkContext.accumulator(0)
+
+    class Counting:
+        """Counts the rows that reach the lower-casing."""
+
+        def __call__(self, name):
+            lowered.add(1)
+            return name.lower()
+
+    count = F.udf(Counting())
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lookalikes.F, "lower", lambda c: count(c))
+        assert [tuple(r) for r in lookalikes.duplicate_titles(table).collect()] == [("tt0", "tt1", 1, 7, 1.0)]
+    assert lowered.value == 2
