@@ -9,8 +9,7 @@ Texts are cut into windows that overlap by half: the first half is context, and
 is scored once, in the second half.
 
 The model learns from every training text.  Its weights start from a short fit to a sample.
-Then every text gives one in ``SPACING`` of its stretches of words, one at least, to one of many
-training parts; each part improves a copy of the model, and the copies are averaged by the number
+Then all stretches of words of every text are dealt to many training parts; each part improves a copy of the model, and the copies are averaged by the number
 of subwords they have seen.  The parts depend on the texts alone, not on how tasks are dealt.
 
 Words are told apart by a hash of their own letters.  Counts of words that make up at least one
@@ -43,7 +42,7 @@ from reelcat.operators.keys import materialise
 SAMPLE_ROWS = 2_000
 SAMPLE_CHARS = 20_000
 FREQUENT = 1_000_000
-STRETCH, SPACING = 64, 8  # words in a stretch, and stretches per one that is learned from
+STRETCH = 64  # words that are dealt to a training part together
 PART_SUBWORDS = 2_000_000  # subwords that one copy of the model learns from
 HEAD = 32  # most common subwords, which the output layer tells apart in one step
 CHUNK = 128  # windows scored at a time
@@ -310,7 +309,7 @@ def first_weights(ids: np.ndarray, bounds: np.ndarray, units: Units, steps: int
 
 
 def _stretches(docs: DataFrame, vocabulary) -> DataFrame:
-    """(place, ids): the stretches of words to learn from, as packed subwords; ``place`` sorts them at random."""
+    """(place, ids): every stretch of words in ``docs``, as packed subwords; ``place`` sorts them at random."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = _splitter(vocabulary.value)
@@ -321,9 +320,6 @@ def _stretches(docs: DataFrame, vocabulary) -> DataFrame:
                 n = np.maximum(-(-np.diff(words.bounds) // STRETCH), 1)
                 text = np.repeat(np.arange(block.size), n)
                 number = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
-                every = np.minimum(n, SPACING)[text]
-                chosen = number % every == keys[text] % every.astype(np.uint64)
-                text, number = text[chosen], number[chosen]
                 first = words.bounds[text] + number * STRETCH
                 sizes = np.minimum(first + STRETCH, words.bounds[text + 1]) - first
                 at = gather_runs(np.arange(len(hashes)), first, sizes)

@@ -333,16 +333,16 @@ def test_attention_learns_from_every_text(spark, ranks, monkeypatch):
     units = attention_scoring.Units(ids, splitter.size)
     windows = units.windows(ids, bounds)[:2]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places = attention_scoring._stretches(docs, spark.sparkContext.broadcast(content)).count()
     models = []
     for tasks in (1, 5):
         model = attention_scoring.first_weights(ids[:0], bounds[:1], units)
         before = model.log_probability(*windows).sum()
         seen = attention_scoring.train_attention(docs.repartition(tasks), spark.sparkContext.broadcast(content), model, units)
-        assert len(ids) / 9 < seen < len(ids) / 4
+        assert 0 <= seen - len(ids) <= places  # every subword, and an end behind each stretch
         assert model.log_probability(*windows).sum() > before
         models.append(model)
     assert all(np.allclose(models[0].p[k], models[1].p[k]) for k in models[0].p)
-    places = attention_scoring._stretches(docs, spark.sparkContext.broadcast(content)).count()
     assert places >= len(texts)
 
 
