@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcat.functions import is_number, is_whole_number, none_key, split_list
+from reelcat.functions import is_number, is_whole_number, none_key, null_token, split_list
 from reelcat.schemas import CAST_RULES, MAX_LENGTH_RULES, NATURAL_KEYS, NOT_NULL_RULES, REFERENCES
 
 # Natural-key column behind each stored column that a rule checks, where the names differ.
@@ -134,18 +134,28 @@ def _breaks(table: str, rule: int) -> Callable[[Column], Column]:
     return lambda value: F.coalesce(_rules_for(table, lambda _: value)[rule][1], F.lit(False))
 
 
-def line_faults() -> Column:
-    """The names, in order, of all rules that a clean feed line breaks when it stands alone."""
+def _line_rules(cell: Callable[[str], Column]) -> list[tuple[str, Column]]:
+    """Each rule's name and the condition under which a clean feed line breaks it when it stands alone."""
     broken: list[tuple[str, Column]] = []
     for table, (_, _, columns) in _line_tables().items():
-        applies = F.col("nconst").isNotNull() if table == "persons" else F.lit(True)
-        broken += [(name, applies & rule) for name, rule in _rules_for(table, lambda c, columns=columns: F.col(columns[c]))]
-    lists = {"genres": split_list("genres"),
-             "professions": F.concat(F.coalesce(split_list("primary_professions"), F.array()), F.array("category"))}
+        applies = cell("nconst").isNotNull() if table == "persons" else F.lit(True)
+        broken += [(name, applies & rule) for name, rule in _rules_for(table, lambda c, columns=columns: cell(columns[c]))]
+    lists = {"genres": split_list(cell("genres")),
+             "professions": F.concat(F.coalesce(split_list(cell("primary_professions")), F.array()), F.array(cell("category")))}
     for table, items in lists.items():
         for i, (name, _) in enumerate(_rules_for(table)):
             broken.append((name, F.exists(items, _breaks(table, i))))
-    return F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in sorted(broken, key=lambda b: b[0])]))
+    return sorted(broken, key=lambda b: b[0])
+
+
+def line_faults() -> Column:
+    """The names, in order, of all rules that a clean feed line breaks when it stands alone."""
+    return F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in _line_rules(F.col)]))
+
+
+def is_faulty_line() -> Column:
+    """Whether a raw feed line, once cleaned, breaks any rule when it stands alone; far cheaper than naming the rules."""
+    return F.greatest(*[F.coalesce(rule, F.lit(False)) for _, rule in _line_rules(null_token)])
 
 
 def natural_keys(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

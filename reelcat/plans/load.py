@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelcat.functions import none_key
 from reelcat.operators.keys import assign_ids, lookup, materialise, max_id, new_keys
-from reelcat.operators.quality import constraint_report, line_constraint_report, line_faults
+from reelcat.operators.quality import constraint_report, is_faulty_line, line_constraint_report, line_faults
 from reelcat.plans.normalise import (
     TITLE_KEY,
     Catalogue,
@@ -241,10 +241,13 @@ def quarantine_load(snapshot: DataFrame, updates: DataFrame, store: CatalogueSto
     Returns (batch_no, src_pos, rules) for all lines set aside so far.
     """
     done = [r[0] for r in store.applied_batches().select("batch_no").collect()]
-    lines = clean_feed(all_batches(snapshot, updates)).where(~F.col("batch_no").isin(done)).withColumn("rules", line_faults())
+    # Every line is checked once; the load reads the checked lines many times.
+    lines = materialise(all_batches(snapshot, updates).where(
+        F.col("tconst").startswith("tt") & ~F.col("batch_no").isin(done)).withColumn("faulty", is_faulty_line()))
     known = store.read(QUARANTINE).select("batch_no", "src_pos")
-    store.append(QUARANTINE, lines.where(F.size("rules") > 0).join(known, ["batch_no", "src_pos"], "left_anti"))
-    apply_batches(store, lines.where(F.size("rules") == 0).drop("rules"))
+    faulty = clean_feed(lines.where("faulty")).withColumn("rules", line_faults())
+    store.append(QUARANTINE, faulty.join(known, ["batch_no", "src_pos"], "left_anti"))
+    apply_batches(store, lines.where("NOT faulty").drop("faulty"))
     return store.read(QUARANTINE).select("batch_no", "src_pos", "rules")
 
 

@@ -163,3 +163,11 @@ def test_created_tables_are_scanned_with_their_schemas(spark, data_dir):
     sizes = dict(rows_of(q.normalise_feed(spark, f"{data_dir}/sf0.001")))
     assert {t: r.row_count for t, r in found.items()} == sizes
     assert found["genres"]["columns"] == "struct<genre_id:bigint,name:string>"
+
+
+def test_lines_are_checked_once_before_they_are_loaded(spark, scratch, monkeypatch):
+    folder = write_feed(spark, f"{scratch}/batches/checked", golden_rows())
+    loaded = []
+    monkeypatch.setattr(load, "apply_batches", lambda store, lines: loaded.append(lines))
+    load.quarantine_load(read_snapshot(spark, folder), read_updates(spark, folder), CatalogueStore(spark, f"{scratch}/batches/checked-stored"))
+    assert loaded[0].count() == 9 and "RLIKE" not in loaded[0]._jdf.queryExecution().toString()
