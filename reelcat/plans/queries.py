@@ -184,7 +184,8 @@ def stream_load(spark: SparkSession, folder: str) -> DataFrame:
         load.normalise_into(read_snapshot(spark, folder), store)
     # The stream source lists a folder; the pattern picks the delta files out of it.
     source = f"{folder.rstrip('/')}/feed_updates*.parquet"
-    streaming.run_stream_load(spark, source, store, store.stream_checkpoint())
+    # Batches are applied once all files are there, so how many files come at a time changes no result.
+    streaming.run_stream_load(spark, source, store, store.stream_checkpoint(), files_per_trigger=100)
     return store.row_counts()
 
 

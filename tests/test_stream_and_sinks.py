@@ -1,15 +1,19 @@
 """The streaming load across a restart, the CSV readers and the JDBC sink."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelcat.plans import load
 from reelcat.plans import queries as q
-from reelcat.schemas import CATALOGUE_TABLES
+from reelcat.schemas import CATALOGUE_TABLES, FEED_COLUMNS, UPDATES_TEXT_SCHEMA
 from reelcat.sources import csv_feed, jdbc
 from reelcat.sources.feed import read_csv_lines, read_snapshot, read_updates
 from reelcat.sources.store import CatalogueStore
+from reelcat.streaming import stream_load
 from reelcat.streaming.stream_load import run_stream_load
+from tests.feeds import DEFAULTS, golden_rows, write_feed
 
 
 def table_rows(store, name):
@@ -47,6 +51,19 @@ def test_stream_with_late_lines_survives_a_restart(spark, scratch, data_dir):
     assert 0 < len(applied_before_stop) < 15  # open batches waited for their late lines
 
 
+def test_a_complete_feed_is_applied_in_one_go(spark, scratch, monkeypatch):
+    folder = write_feed(spark, f"{scratch}/stream/complete", golden_rows())
+    for day in (1, 11, 21):  # each delivery closes the one before; made up for the test
+        line = (day, day, *[{**DEFAULTS, "tconst": f"tt{day}00"}[c] for c in FEED_COLUMNS], datetime(2024, 1, day))
+        spark.createDataFrame([line], UPDATES_TEXT_SCHEMA).coalesce(1).write.parquet(f"{folder}/days/day_{day}")
+    store = CatalogueStore(spark, f"{scratch}/stream/complete-stored")
+    load.normalise_into(read_snapshot(spark, folder), store)
+    applied = []
+    monkeypatch.setattr(stream_load, "apply_batches", lambda store, lines: applied.append(load.apply_batches(store, lines).count()))
+    run_stream_load(spark, f"{folder}/days/day_*/*.parquet", store, store.stream_checkpoint())
+    assert applied == [3] and store.read("contents").count() == 7
+
+
 def test_csv_lines_parse_like_the_csv_files(spark, scratch, data_dir):
     lines = read_csv_lines(spark, f"{data_dir}/sf0.01")
     folder = f"{scratch}/csv_files"
