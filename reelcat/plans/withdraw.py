@@ -20,6 +20,13 @@ from reelcat.schemas import CATALOGUE_TABLES, NATURAL_KEYS
 from reelcat.sources.store import BATCH_LOG, BATCH_LOG_SCHEMA, LOADED_LINES, PLANNED_GAINS, QUARANTINE, CatalogueStore
 
 KEYS = NATURAL_KEYS | {"titles": TITLE_KEY}
+SENT_KEYS = 2_000_000  # so many keys are sent to all tasks; more are joined by a shuffle
+
+
+def _sent(keys: DataFrame) -> DataFrame:
+    """Staged ``keys`` to join feed lines with; the lines are wide, so they stay where they are unless the keys are very many."""
+    keys = materialise(keys)
+    return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
 
 
 def _rows_near(lines: DataFrame, batch_no: int) -> dict[str, DataFrame]:
@@ -27,7 +34,7 @@ def _rows_near(lines: DataFrame, batch_no: int) -> dict[str, DataFrame]:
     withdrawn = lines.where(F.col("batch_no") == batch_no)
 
     def near(key: str) -> NaturalBatch:
-        return NaturalBatch.from_clean(lines.join(withdrawn.select(key).distinct(), key, "left_semi"), by=("batch_no",))
+        return NaturalBatch.from_clean(lines.join(_sent(withdrawn.select(key).distinct()), key, "left_semi"), by=("batch_no",))
 
     titles, persons, names = near("tconst"), near("nconst"), NaturalBatch.from_clean(lines, by=("batch_no",))
     return {"contents": typed_contents(titles.contents), "titles": titles.titles, "content_genre": titles.content_genre,
@@ -82,7 +89,7 @@ def withdraw_batch(store: CatalogueStore, lines: DataFrame, batch_no: int) -> Da
     if batch_no not in accepted:
         return store.spark.createDataFrame([], "table_name string, key_values array<string>, change string")
     used = lines.where(F.col("batch_no").isin(accepted)).join(
-        store.read(QUARANTINE).select("batch_no", "src_pos"), ["batch_no", "src_pos"], "left_anti")
+        _sent(store.read(QUARANTINE).select("batch_no", "src_pos")), ["batch_no", "src_pos"], "left_anti")
     rows = _rows_near(clean_feed(used), batch_no)
     fixes = {t: materialise(replacements(rows[t], KEYS[t], batch_no)) for t in CATALOGUE_TABLES}
 

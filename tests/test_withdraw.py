@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelcat.operators.quality import foreign_key_orphans, natural_keys
 from reelcat.plans import load
-from reelcat.plans.withdraw import withdraw_batch
+from reelcat.plans.withdraw import _rows_near, withdraw_batch
 from reelcat.schemas import CATALOGUE_TABLES, ID_COLUMNS, NATURAL_KEYS
 from reelcat.sources.feed import read_snapshot, read_updates
 from reelcat.sources.store import CatalogueStore
@@ -61,3 +61,13 @@ def test_withdrawing_equals_never_having_had_the_batch(spark, scratch, lines):
     assert withdraw_batch(store, lines, 6).count() == 0  # rejected when it was delivered
     assert withdraw_batch(store, lines, 99).count() == 0  # never delivered
     assert rows_by_name(store) == after
+
+
+def test_feed_lines_are_not_dealt_out_anew_for_a_small_delivery(spark, lines):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _rows_near(load.clean_feed(lines), 10)["contents"]._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
