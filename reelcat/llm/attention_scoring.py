@@ -9,8 +9,9 @@ Texts are cut into windows that overlap by half: the first half is context, and
 is scored once, in the second half.
 
 The model learns from every training text.  Its weights start from a short fit to a sample.
-Then all stretches of words of every text are dealt to many training parts; each part improves a copy of the model, and the copies are averaged by the number
-of subwords they have seen.  The parts depend on the texts alone, not on how tasks are dealt.
+Then all stretches of words of every text are dealt to many training parts; each part improves a
+copy of the model, and the copies are averaged by the number of subwords they have seen.  The parts
+depend on the texts alone, not on how tasks are dealt.
 
 Words are told apart by a hash of their own letters.  Counts of words that make up at least one
 in ``FREQUENT`` tokens, of which there can't be more than ``FREQUENT``, are sent to all tasks; the
@@ -56,6 +57,12 @@ END_HASH = np.uint64(0)  # stands for the end of a text among word hashes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in any order, and the place of each value among them; found without sorting."""
+    encoded = pa.array(hashes).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
 class SubwordSplitter:
     """Cuts words into the subwords of a byte-level vocabulary, given as the content of its rank file."""
 
@@ -71,7 +78,12 @@ class SubwordSplitter:
 
     def split(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The subword ids of all words and of an end behind each text; where each of these begins; each text's range of ids."""
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        found, which = distinct(hashes)
+        order = np.argsort(found)
+        rank, first = np.empty_like(order), np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        which = rank[which]
+        first[which] = np.arange(len(which))  # any place of the word will do
         lengths = words.ends[first] - words.starts[first] + 1
         spaced = gather_runs(words.data, words.starts[first] - 1, lengths)  # the byte before a word, made a space below
         opens = np.cumsum(lengths) - lengths
@@ -145,152 +157,182 @@ class AttentionModel:
 
     The output layer first picks one of the ``HEAD`` lowest numbers or a group of higher ones, and
     then a number in that group.  A group is half as large as all before it, so rare subwords,
-    which are many, add few groups, and common ones share small groups.
+    which are many, add few groups, and common ones share small groups.  The last row of ``first``
+    and ``second``, the maps of the two choices, is added to the logits.
     """
 
     def __init__(self, size: int, seed: int = 0):
         r = np.random.default_rng(seed)
-        self.size = size
         edges = [min(size, HEAD)]
         while edges[-1] < size:
             edges.append(min(edges[-1] + max(edges[-1] // 2, HEAD), size))
-        self.edges, self.groups = np.array(edges), list(pairwise(edges))
-        top = edges[0] + len(self.groups)
+        self.head, self.groups = edges[0], [(a - edges[0], b - edges[0]) for a, b in pairwise(edges)]
+        top = self.head + len(self.groups)
         self.p = {"embed": r.normal(0, 0.5, (size + 2, WIDTH)), "query": r.normal(0, 0.2, (WIDTH, WIDTH)),
                   "key": r.normal(0, 0.2, (WIDTH, WIDTH)), "value": r.normal(0, 0.3, (WIDTH, WIDTH)),
-                  "far": np.zeros(2 * HALF), "out": r.normal(0, 0.05, (WIDTH, top)), "bias": np.zeros(top)}
-        for k, (a, b) in enumerate(self.groups):
-            self.p |= {f"out{k}": r.normal(0, 0.05, (WIDTH, b - a)), f"bias{k}": np.zeros(b - a)}
+                  "far": np.zeros(2 * HALF), "first": np.vstack([r.normal(0, 0.05, (WIDTH, top)), np.zeros(top)])}
+        if self.groups:
+            maps = [r.normal(0, 0.05, (WIDTH, b - a)) for a, b in self.groups]
+            self.p["second"] = np.vstack([np.hstack(maps), np.zeros(size - self.head)])
         self.p = {k: v.astype(np.float32) for k, v in self.p.items()}
         i, j = np.arange(HALF)[:, None] + HALF, np.arange(2 * HALF)[None]
-        self.distance = np.clip(i - j, 0, 2 * HALF - 1)
-        self.later = np.where(j > i, np.float32(-1e9), np.float32(0))
+        self.distance, self.earlier = np.clip(i - j, 0, 2 * HALF - 1), j <= i
+        group = np.searchsorted(edges, np.arange(size), side="right")
+        self.group = np.append(group, 0).astype(np.uint8)  # 0: no second choice; the last place is for missing targets
+        self.choice = np.append(np.where(group, self.head + group - 1, np.arange(size)), 0)
+        self.cells = np.arange((size + 2) * WIDTH).reshape(-1, WIDTH)
 
     def expect(self, counts: np.ndarray) -> None:
         """Start from the shares that the numbers have without any context."""
-        parts = [counts[a:b] for a, b in self.groups]
-        self.p["bias"][:] = np.log(np.append(counts[:self.edges[0]], [part.sum() for part in parts]) / counts.sum())
-        for k, part in enumerate(parts):
-            self.p[f"bias{k}"][:] = np.log(part / part.sum())
-
-    def forward(self, inputs: np.ndarray):
-        p = self.p
-        x = p["embed"][inputs]
-        q, k, v = x[:, HALF:] @ p["query"] * np.float32(WIDTH ** -0.5), x @ p["key"], x @ p["value"]
-        weights = q @ k.transpose(0, 2, 1)
-        weights += p["far"][self.distance] + self.later
-        weights += np.where(inputs < 0, np.float32(-1e9), np.float32(0))[:, None, :]
-        weights -= weights.max(axis=2, keepdims=True)
+        rest = counts[self.head:]
+        parts = [rest[a:b].sum() for a, b in self.groups]
+        self.p["first"][-1] = np.log(np.append(counts[:self.head], parts) / counts.sum())
+        for (a, b), part in zip(self.groups, parts, strict=True):
+            self.p["second"][-1, a:b] = np.log(rest[a:b] / part)
+
+    def tables(self) -> tuple[np.ndarray, ...]:
+        """Query, key and value of each subword, the same wherever it stands; weights of distances; maps of both choices.
+
+        An extra column carries the sums that weights are divided by; it is 0 for places outside a
+        text, which thus take no part.  Another, and the last rows of the maps, keep powers from
+        overflowing.
+        """
+        p, one = self.p, np.ones((WIDTH, 1), self.p["embed"].dtype)
+        q, k, v = (np.ones((len(p["embed"]), WIDTH + 1), one.dtype) for _ in range(3))
+        q[:, :-1] = p["embed"] @ (p["query"] * np.float32(WIDTH ** -0.5))
+        k[:, :-1] = p["embed"] @ p["key"]
+        v[:, :-1] = p["embed"] @ p["value"]
+        q[:, -1:] = -np.sqrt((q[:, :-1] ** 2 @ one) * (k[:, :-1] ** 2 @ one).max())
+        v[-1] = 0
+        maps = [p["first"].copy(), p["second"].copy() if self.groups else None]
+        for each, starts in zip(maps, ([0], [a for a, _ in self.groups]), strict=True):
+            if starts:
+                most = np.maximum.reduceat(np.abs(each[:-1]).sum(axis=0) + each[-1], starts)
+                each[-1] -= np.repeat(most, np.diff([*starts, each.shape[1]]))
+        return q, k, v, np.exp(p["far"] - p["far"].max())[self.distance] * self.earlier, *maps
+
+    def attend(self, inputs: np.ndarray, tables: tuple[np.ndarray, ...]):
+        """Queries, keys, values, weights, weighted values, their divisors, and a row of hidden values with a 1 behind them."""
+        q, k, v = (t.take(at, axis=0, mode="wrap") for t, at in zip(tables, (inputs[:, HALF:], inputs, inputs), strict=False))
+        weights = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
         np.exp(weights, out=weights)
-        weights /= weights.sum(axis=2, keepdims=True)
-        hidden = np.tanh(weights @ v)
-        logits = hidden @ p["out"] + p["bias"]
-        logits -= logits.max(axis=2, keepdims=True)
-        return x, q, k, v, weights, hidden, logits
-
-    def _first_choice(self, targets: np.ndarray) -> np.ndarray:
-        group = np.searchsorted(self.edges, targets, side="right") - 1
-        return np.where(targets < self.edges[0], np.maximum(targets, 0), self.edges[0] + group)[..., None]
-
-    def _second_choices(self, hidden: np.ndarray, targets: np.ndarray):
-        """For each group: its number, the places of its targets in row order, their hidden values, logits and choices."""
-        hidden, targets = hidden.reshape(-1, hidden.shape[-1]), targets.ravel()
-        group = np.searchsorted(self.edges, targets, side="right").astype(np.uint8)
-        order = np.argsort(group, kind="stable")
-        cuts = np.cumsum(np.bincount(group, minlength=len(self.edges) + 1))
-        for k, (a, b) in enumerate(self.groups):
-            at = order[cuts[k]:cuts[k + 1]]
-            own = hidden.take(at, axis=0)[:, :WIDTH]
-            logits = own @ self.p[f"out{k}"] + self.p[f"bias{k}"]
-            logits -= logits.max(axis=1, keepdims=True)
-            yield k, at, own, logits, (np.arange(len(at)), targets[at] - a)
+        weights *= tables[3]
+        mixed = weights @ v
+        sums = np.maximum(mixed[..., -1:], 1e-30)
+        hidden = mixed / sums
+        np.tanh(hidden, out=hidden)
+        hidden[..., -1] = 1
+        return q, k, v, weights, mixed, sums, hidden.reshape(-1, WIDTH + 1)
+
+    def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden values and logits of the first choice."""
+        tables = self.tables()
+        hidden = self.attend(inputs, tables)[-1]
+        return hidden, (hidden @ tables[4]).reshape(len(inputs), HALF, -1)
+
+    def _by_group(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int, int]]]:
+        """The places of targets that have a second choice, group by group; each group's range of places and of numbers."""
+        group = self.group.take(targets, mode="wrap")
+        cuts = np.cumsum(np.bincount(group, minlength=len(self.groups) + 1))
+        order = np.argsort(group, kind="stable")[cuts[0]:]
+        return order, [(i, j, a, b) for (i, j), (a, b) in zip(pairwise((cuts - cuts[0]).tolist()), self.groups, strict=True) if i < j]
 
     def log_probability(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural log probability of each target; 0 where there is none.
-
-        A subword has the same query, key and value wherever it stands, so they are looked up.  An
-        extra column carries the sums that weights and logits are divided by, and keeps both from
-        overflowing; it is 0 for places outside a text, which thus take no part.
-        """
-        p = self.p
-        q, k, v = p["embed"] @ p["query"] * np.float32(WIDTH ** -0.5), p["embed"] @ p["key"], p["embed"] @ p["value"]
-        longest = np.linalg.norm(k, axis=1).max()
-        q = np.column_stack([q, -np.linalg.norm(q, axis=1) * longest])
-        k, v = np.column_stack([k, np.ones(len(k), k.dtype)]), np.column_stack([v, np.ones(len(v), v.dtype)])
-        v[-1] = 0
-        near = np.exp(p["far"] - p["far"].max())[self.distance] * (self.later == 0)
-        most = (np.abs(p["out"]).sum(axis=0) + p["bias"]).max()
-        to_logits = np.vstack([p["out"], p["bias"] - most])
-        hidden = np.ones((*targets.shape, WIDTH + 1), p["out"].dtype)
-        out = np.zeros(targets.shape)
-        for a in range(0, len(inputs), CHUNK):
-            seen, wanted = inputs[a:a + CHUNK], targets[a:a + CHUNK]
-            weights = q.take(seen[:, HALF:], axis=0, mode="wrap") @ k.take(seen, axis=0, mode="wrap").transpose(0, 2, 1)
-            np.exp(weights, out=weights)
-            weights *= near
-            mixed = weights @ v.take(seen, axis=0, mode="wrap")
-            np.tanh(mixed[..., :-1] / np.maximum(mixed[..., -1:], 1e-30), out=hidden[a:a + CHUNK, :, :-1])
-            logits = hidden[a:a + CHUNK].reshape(-1, WIDTH + 1) @ to_logits
-            chosen = logits[np.arange(len(logits)), self._first_choice(wanted).ravel()]
-            np.exp(logits, out=logits)
-            out[a:a + CHUNK] = (chosen - np.log(logits @ np.ones(logits.shape[1], logits.dtype))).reshape(wanted.shape)
+        """Natural log probability of each target; 0 where there is none."""
+        tables, out = self.tables(), np.zeros(targets.shape)
+
+        def chosen(logits: np.ndarray, choice: np.ndarray) -> np.ndarray:
+            found = logits[np.arange(len(choice)), choice]
+            return found - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype))
+
+        for at in range(0, len(inputs), CHUNK):
+            wanted = targets[at:at + CHUNK].ravel()
+            hidden = self.attend(inputs[at:at + CHUNK], tables)[-1]
+            found = chosen(hidden @ tables[4], self.choice.take(wanted, mode="wrap"))
+            order, groups = self._by_group(wanted)
+            hidden, numbers = hidden.take(order, axis=0), wanted[order] - self.head
+            for i, j, a, b in groups:
+                found[order[i:j]] += chosen(hidden[i:j] @ tables[5][:, a:b], numbers[i:j] - a)
+            out[at:at + CHUNK] = found.reshape(-1, HALF)
         out[targets < 0] = 0
-        flat = out.reshape(-1)
-        for _, at, _, logits, choice in self._second_choices(hidden, targets):
-            flat[at] += logits[choice] - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype))
         return out
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-        p = self.p
-        x, q, k, v, weights, hidden, d = self.forward(inputs)
-        share = 1 / max(1, int((targets >= 0).sum()))
-        shares = np.where(targets >= 0, share, 0).astype(d.dtype)[..., None]
-        np.exp(d, out=d)
-        d *= shares / d.sum(axis=2, keepdims=True)
-        first = self._first_choice(targets)
-        np.put_along_axis(d, first, np.take_along_axis(d, first, 2) - shares, 2)
-
-        def flat(a: np.ndarray) -> np.ndarray:
-            return a.reshape(-1, a.shape[-1])
-
-        g = {"out": flat(hidden).T @ flat(d), "bias": flat(d).sum(0)}
-        mixed = d @ p["out"].T
-        for group, at, h, e, choice in self._second_choices(hidden, targets):
-            np.exp(e, out=e)
-            e *= share / e.sum(axis=1, keepdims=True)
-            e[choice] -= share
-            g[f"out{group}"], g[f"bias{group}"] = h.T @ e, e.sum(0)
-            flat(mixed)[at] += e @ p[f"out{group}"].T
-        mixed *= 1 - hidden ** 2
-        dv = weights.transpose(0, 2, 1) @ mixed
-        ds = mixed @ v.transpose(0, 2, 1)
-        ds -= (mixed * (weights @ v)).sum(axis=2, keepdims=True)
+        """The slope of the targets' mean negative log probability for each weight."""
+        p, tables = self.p, self.tables()
+        q, k, v, weights, mixed, sums, hidden = self.attend(inputs, tables)
+        targets = targets.ravel()
+        shares = np.where(targets >= 0, 1 / max(1, np.count_nonzero(targets >= 0)), 0).astype(hidden.dtype)
+
+        def slopes(hidden: np.ndarray, to_logits: np.ndarray, choice: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The slopes of a map to logits and of the hidden values."""
+            d = hidden @ to_logits
+            np.exp(d, out=d)
+            total = d @ np.ones(d.shape[1], d.dtype)
+            d[np.arange(len(d)), choice] -= total
+            shares = (shares / total)[:, None]
+            back = d @ to_logits.T
+            back *= shares
+            return (hidden * shares).T @ d, back
+
+        g = {}
+        g["first"], back = slopes(hidden, tables[4], self.choice.take(targets, mode="wrap"), shares)
+        if self.groups:
+            order, groups = self._by_group(targets)
+            own, numbers, shares, more = hidden.take(order, axis=0), targets[order] - self.head, shares[order], []
+            g["second"] = np.zeros_like(p["second"])
+            for i, j, a, b in groups:
+                g["second"][:, a:b], found = slopes(own[i:j], tables[5][:, a:b], numbers[i:j] - a, shares[i:j])
+                more.append(found)
+            if more:
+                back[order] += np.concatenate(more)
+        back *= 1 - hidden * hidden  # 0 in the last column
+        d = back.reshape(mixed.shape) / sums
+        d[..., -1] = -np.einsum("bij,bij->bi", d, mixed) / sums[..., 0]
+        dv = weights.transpose(0, 2, 1) @ d
+        dv[inputs < 0] = 0
+        ds = d @ np.ascontiguousarray(v.transpose(0, 2, 1))
         ds *= weights
         g["far"] = np.bincount(self.distance.ravel(), ds.sum(0).ravel(), 2 * HALF)
-        dq, dk = ds @ k * np.float32(WIDTH ** -0.5), ds.transpose(0, 2, 1) @ q
-        g["query"], g["key"], g["value"] = flat(x[:, HALF:]).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv)
-        dx = dk @ p["key"].T + dv @ p["value"].T
-        dx[:, HALF:] += dq @ p["query"].T
-        cells = (inputs % len(p["embed"]))[..., None] * WIDTH + np.arange(WIDTH)
+        dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
+        x = p["embed"].take(inputs, axis=0, mode="wrap")
+        dx = np.zeros_like(x)
+        for name, seen, each in (("key", x, dk), ("value", x, dv), ("query", x[:, HALF:], dq * np.float32(WIDTH ** -0.5))):
+            g[name] = (seen.transpose(0, 2, 1) @ each).sum(axis=0)[:, :-1]
+            dx[:, -seen.shape[1]:] += (each.reshape(-1, WIDTH + 1)[:, :-1] @ p[name].T).reshape(seen.shape)
+        cells = self.cells.take(inputs, axis=0, mode="wrap")
         g["embed"] = np.bincount(cells.ravel(), dx.ravel(), p["embed"].size).reshape(p["embed"].shape)
         return g
 
 
 class Adam:
-    """Changes a model's weights step by step."""
+    """Changes a model's weights step by step; they are kept in one array."""
 
     def __init__(self, model: AttentionModel):
         self.model, self.steps = model, 0
-        self.m, self.v = ({k: np.zeros_like(p) for k, p in model.p.items()} for _ in range(2))
+        self.weights = np.concatenate([p.ravel() for p in model.p.values()])
+        at = 0
+        for name, p in model.p.items():
+            model.p[name] = self.weights[at:at + p.size].reshape(p.shape)
+            at += p.size
+        self.m, self.v = np.zeros_like(self.weights), np.zeros_like(self.weights)
 
     def step(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> None:
         self.steps += 1
-        pace = rate / (1 - 0.9 ** self.steps)
-        for name, g in self.model.gradients(inputs, targets).items():
-            m, v = self.m[name], self.v[name]
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            self.model.p[name] -= (pace * m / (np.sqrt(v / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
+        found = self.model.gradients(inputs, targets)
+        g = np.concatenate([found[name].ravel() for name in self.model.p], dtype=self.m.dtype, casting="same_kind")
+        self.m *= np.float32(0.9)
+        self.m += np.float32(0.1) * g
+        g *= g
+        g *= np.float32(0.01)
+        self.v *= np.float32(0.99)
+        self.v += g
+        spread = (1 - 0.99 ** self.steps) ** 0.5
+        np.sqrt(self.v, out=g)
+        g += np.float32(1e-8 * spread)
+        np.divide(self.m, g, out=g)
+        g *= np.float32(rate * spread / (1 - 0.9 ** self.steps))
+        self.weights -= g
 
 
 def first_weights(ids: np.ndarray, bounds: np.ndarray, units: Units, steps: int = 400, batch: int = 96, rate: float = 0.02,
@@ -397,7 +439,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                 words, hashes = words_of(block)
                 ids = np.concatenate([ids, hashes, [END_HASH]])
                 counts = np.concatenate([counts, np.ones(len(hashes), np.int64), [block.size]])
-                ids, place = np.unique(ids, return_inverse=True)
+                ids, place = distinct(ids)
                 counts = np.bincount(place, counts, len(ids)).astype(np.int64)
                 if len(ids) > FREQUENT:
                     yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(counts)], names=["id", "n"])
